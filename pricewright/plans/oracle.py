@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state."""
+
+ORACLE_SQL: dict[str, str] = {}
