@@ -19,6 +19,7 @@ from ..session import ensure_checkpoint_dir, scratch_dir
 from ..sources.sinks import export_text_price as write_export
 from ..sources.sinks import write_items as write_item_table
 from ..sources.tables import read_categories, read_raw
+from . import sqlparts as S
 from .items import curated_items, tail_rows
 
 
@@ -213,3 +214,99 @@ def dataset_profile(spark: SparkSession, data_dir: str, dataset: str = "curated"
     else:
         raise ValueError("dataset must be 'curated' or 'balanced'")
     return profile.dataset_profile(items, dataset)
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+
+_B = S.balanced_ctes()
+_CFG = DEFAULT_CONFIG
+_CAP, _THRESHOLD = _CFG.max_per_slot, _CFG.slot_threshold
+_KEEP = _CFG.train_size + _CFG.test_size
+
+PRICE_SLOTS_SQL = f"""WITH {S.items_ctes()}
+SELECT slot, count(*) AS n, (slot >= 1 AND slot < {_THRESHOLD} AND count(*) > {_CAP}) AS capped
+FROM (SELECT {S.rounded('price')} AS slot FROM items) GROUP BY slot"""
+SLOT_RANGE_FILTER_SQL = f"WITH {_B} SELECT item_id, slot FROM ranged"
+SLOT_PASSTHROUGH_SQL = (f"WITH {_B} SELECT item_id, slot, n_slot FROM ranged "
+                        f"WHERE slot >= {_THRESHOLD} OR n_slot <= {_CAP}")
+CATEGORY_WEIGHTS_SQL = f"""WITH {_B}
+SELECT item_id, slot, w AS weight, w / sum(w) OVER (PARTITION BY slot) AS share
+FROM (SELECT item_id, slot, {S.weight()} AS w FROM ranged)"""
+WEIGHTED_SLOT_SAMPLE_SQL = (f"WITH {_B} SELECT item_id, slot, category, price FROM ranked "
+                            f"WHERE slot < {_THRESHOLD} AND n_slot > {_CAP} AND rk <= {_CAP}")
+BALANCE_SQL = f"WITH {_B} SELECT item_id, title, price, category, token_count, details, prompt, slot FROM balanced"
+BALANCED_SLOT_COUNTS_SQL = f"WITH {_B} SELECT slot, category, count(*) AS n FROM balanced GROUP BY slot, category"
+SEEDED_SHUFFLE_SQL = f"WITH {_B} SELECT item_id, position FROM shuffled"
+TRAIN_TEST_SPLIT_SQL = f"WITH {_B} SELECT item_id, split, position, price, category FROM split_items"
+HEAD_SAMPLE_SQL = (f"WITH {_B} SELECT item_id, position, price FROM split_items "
+                   f"WHERE split = 'test' AND position < {_CFG.train_size + 250}")
+_PICKED = (f"(SELECT * FROM split_items WHERE split = 'train' AND position IN (398000, 0) "
+           f"ORDER BY position DESC LIMIT 1)")
+ITEM_AT_POSITION_SQL = f"WITH {_B} SELECT item_id, position, prompt, masked FROM {_PICKED}"
+TEST_SAMPLE_PRICE_HISTOGRAM_SQL = f"WITH {_B}, sample AS (SELECT * FROM split_items WHERE split = 'test' AND position < {_CFG.train_size + 250})" + S.histogram(
+    "sample", "price", 0, 990, 10, {"price_avg": "avg(price)", "price_max": "max(price)"})
+FINAL_PROMPT_CHECK_SQL = f"""WITH {_B}, toks AS (
+  SELECT item_id, {S.tokens('prompt')} AS tok FROM {_PICKED}
+), ks AS (
+  SELECT item_id, tok, CAST(len(tok) AS INTEGER) AS n_tokens,
+         unnest(generate_series(1, least(len(tok), 10))) AS k FROM toks
+)
+SELECT item_id, n_tokens, CAST(k AS INTEGER) AS k, tok[n_tokens - k + 1] AS piece FROM ks"""
+EXPORT_TEXT_PRICE_SQL = (f"WITH {_B} SELECT item_id, split, CASE WHEN split = 'train' THEN prompt "
+                         f"ELSE masked END AS text, price FROM split_items")
+WRITE_ITEMS_SQL = (f"WITH {_B} SELECT item_id, split, position, title, price, category, token_count, "
+                   f"details, prompt, true AS include FROM split_items")
+BUILD_DATASET_SQL = (f"WITH {_B} SELECT item_id, split, position, CASE WHEN split = 'train' THEN prompt "
+                     f"ELSE masked END AS text, price FROM split_items")
+DATASET_STATISTICS_SQL = f"""WITH {_B}, sets AS (
+  SELECT 'curated' AS dataset, category, price, token_count FROM items
+  UNION ALL SELECT 'balanced', category, price, token_count FROM balanced
+  UNION ALL SELECT split, category, price, token_count FROM split_items
+), per_cat AS (
+  SELECT dataset, category, count(*) AS n FROM sets GROUP BY dataset, category
+), per_set AS (
+  SELECT dataset, count(*) AS count, avg(price) AS price_avg, max(price) AS price_max,
+         min(price) AS price_min, avg(token_count) AS token_avg,
+         CAST(max(token_count) AS INTEGER) AS token_max
+  FROM sets GROUP BY dataset
+), maps AS (
+  SELECT dataset, MAP(list(category), list(n)) AS categories FROM per_cat GROUP BY dataset
+), names AS (
+  SELECT * FROM (VALUES ('curated'), ('balanced'), ('train'), ('test')) t(dataset)
+)
+SELECT n.dataset, coalesce(s.count, 0) AS count, s.price_avg, s.price_max, s.price_min,
+       s.token_avg, s.token_max, coalesce(m.categories, MAP()) AS categories
+FROM names n LEFT JOIN per_set s ON s.dataset = n.dataset LEFT JOIN maps m ON m.dataset = n.dataset"""
+STATISTICS_REPORT_SQL = f"""WITH {S.items_ctes()}, st AS (
+  SELECT count(*) AS c, min(price) AS mn, max(price) AS mx, avg(price) AS av, avg(token_count) AS tv FROM items
+), cats AS (
+  SELECT category, count(*) AS n FROM items GROUP BY category
+)
+SELECT 1 AS line_no, 'title' AS label, 'Dataset Statistics' AS value
+UNION ALL SELECT 2, 'Total Items', format('{{:,}}', c) FROM st
+UNION ALL SELECT 3, 'Price Range', '$' || {S.two_decimals('mn')} || ' - $' || {S.two_decimals('mx')} FROM st
+UNION ALL SELECT 4, 'Average Price', '$' || {S.two_decimals('av')} FROM st
+UNION ALL SELECT 5, 'Average Tokens', format('{{:.1f}}', tv) FROM st
+UNION ALL SELECT CAST(5 + row_number() OVER (ORDER BY category) AS INTEGER), category, format('{{:,}}', n) FROM cats"""
+RUN_SUMMARY_SQL = f"""WITH {_B}
+SELECT count(*) FILTER (WHERE split = 'train') AS n_train, count(*) FILTER (WHERE split = 'test') AS n_test,
+       avg(price) FILTER (WHERE split = 'train') AS train_price_avg FROM split_items"""
+STAGE_COUNTS_SQL = f"""WITH {_B}
+SELECT 'raw' AS stage, (SELECT count(*) FROM product_meta WHERE {S.LISTED}) AS n
+UNION ALL SELECT 'curated', (SELECT count(*) FROM items)
+UNION ALL SELECT 'balanced', (SELECT count(*) FROM balanced)
+UNION ALL SELECT 'train', (SELECT count(*) FROM split_items WHERE split = 'train')
+UNION ALL SELECT 'test', (SELECT count(*) FROM split_items WHERE split = 'test')"""
+DATASET_PROFILE_SQL = f"""WITH {S.items_ctes()}, tot AS (SELECT count(*) AS t FROM items),
+pb AS (SELECT {S.bin_of('price', 0, 990, 10)} AS b, count(*) AS n FROM items GROUP BY 1),
+tb AS (SELECT {S.bin_of('token_count', 0, 290, 10)} AS b, count(*) AS n FROM items GROUP BY 1)
+SELECT 'curated' AS dataset, 'price' AS dimension, CAST(r.i AS VARCHAR) AS bucket,
+       CAST(coalesce(pb.n, 0) AS BIGINT) AS n, 100.0 * coalesce(pb.n, 0) / (SELECT t FROM tot) AS pct
+FROM range(99) r(i) LEFT JOIN pb ON pb.b = r.i
+UNION ALL
+SELECT 'curated', 'tokens', CAST(r.i AS VARCHAR), CAST(coalesce(tb.n, 0) AS BIGINT),
+       100.0 * coalesce(tb.n, 0) / (SELECT t FROM tot)
+FROM range(29) r(i) LEFT JOIN tb ON tb.b = r.i
+UNION ALL
+SELECT 'curated', 'category', category, count(*), 100.0 * count(*) / (SELECT t FROM tot)
+FROM items GROUP BY category"""

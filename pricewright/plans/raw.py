@@ -15,6 +15,7 @@ from ..functions.text import raw_content_length as printed_length
 from ..operators import filters
 from ..operators.profile import histogram, value_stats
 from ..sources.tables import read_categories, read_manifest, read_raw
+from . import sqlparts as S
 
 RAW_OUT = ["item_id", "title", "description", "features", "details", "price", "category"]
 
@@ -131,3 +132,69 @@ def raw_price_histogram(spark: SparkSession, data_dir: str, category: str = "App
                         lo: float = 0, hi: float = 990, step: float = 10) -> DataFrame:
     rows = filters.price_positive_filter(_parsed(spark, data_dir, ["category"]))
     return histogram(rows.where(F.col("category") == F.lit(category)), "price", lo, hi, step)
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+
+_PARSED_SQL = f"(SELECT item_id, category, {S.parse_price('price')} AS price FROM product_meta)"
+
+
+def _count_sql(e: str, needle: str) -> str:
+    return f"(length({e}) - length(replace({e}, {needle}, '')))"
+
+
+def _element_length_sql(e: str) -> str:
+    single, double = S.lit("'"), S.lit('"')
+    quote = (f"CASE WHEN contains({e}, {single}) AND NOT contains({e}, {double}) "
+             f"THEN {_count_sql(e, double)} ELSE {_count_sql(e, single)} END")
+    escapes = " + ".join(_count_sql(e, x) for x in [S.lit("\\"), "chr(9)", "chr(13)", "chr(10)"])
+    return f"(CASE WHEN {e} IS NULL THEN 4 ELSE length({e}) + 2 + {escapes} + {quote} END)"
+
+
+def _list_length_sql(arr: str) -> str:
+    return (f"(CASE WHEN {arr} IS NULL THEN 4 ELSE 2 + 2 * greatest(len({arr}) - 1, 0) "
+            f"+ coalesce(list_sum(list_transform({arr}, lambda e: {_element_length_sql('e')})), 0) END)")
+
+
+PRINTED_ROWS_SQL = f"""(SELECT item_id, category, price,
+    coalesce(length(title), 4) + {_list_length_sql('description')}
+    + {_list_length_sql('features')} + coalesce(length(details), 4) AS raw_length
+  FROM (SELECT item_id, category, title, description, features, details,
+               {S.parse_price('price')} AS price FROM product_meta)
+  WHERE {S.positive('price')})"""
+
+SCAN_CATEGORY_SQL = """SELECT item_id, title, description, features, details, price, category
+FROM product_meta WHERE category = 'Appliances'"""
+
+SCAN_DELIVERED_SQL = """WITH latest AS (
+  SELECT file_id, max_by(status, (delivered_at, delivery_id)) AS status FROM load_manifest GROUP BY file_id
+)
+SELECT item_id, file_id, category, title, description, features, details, price, loaded_at
+FROM product_meta WHERE file_id IN (SELECT file_id FROM latest WHERE status = 'complete')"""
+
+CATEGORY_TAG_SQL = """SELECT p.item_id, p.category, c.config_name
+FROM product_meta p JOIN category_sources c ON p.category = c.category"""
+
+RECORD_PREVIEW_SQL = """SELECT item_id, title, price, CAST(len(features) AS INTEGER) AS n_features
+FROM product_meta WHERE category = 'Appliances' ORDER BY item_id LIMIT 1"""
+
+PRICE_PARSE_SQL = f"SELECT item_id, price FROM {_PARSED_SQL} WHERE price IS NOT NULL"
+PRICE_RANGE_FILTER_SQL = f"SELECT item_id, price FROM {_PARSED_SQL} WHERE {S.in_range('price')}"
+PRICE_POSITIVE_FILTER_SQL = f"SELECT item_id, price FROM {_PARSED_SQL} WHERE {S.positive('price')}"
+MALFORMED_ROW_FILTER_SQL = f"SELECT item_id FROM product_meta WHERE {S.well_formed()}"
+ROUND_PRICE_SQL = (f"SELECT item_id, price, {S.rounded('price')} AS rounded "
+                   f"FROM {_PARSED_SQL} WHERE {S.in_range('price')}")
+PRICE_COVERAGE_SQL = f"""SELECT count(*) AS n_rows, count(*) FILTER (WHERE {S.positive('price')}) AS n_priced,
+  CASE WHEN count(*) = 0 THEN NULL
+       ELSE 100.0 * count(*) FILTER (WHERE {S.positive('price')}) / count(*) END AS pct
+FROM {_PARSED_SQL} WHERE category = 'Appliances'"""
+RAW_CONTENT_LENGTH_SQL = f"SELECT item_id, raw_length FROM {PRINTED_ROWS_SQL}"
+RAW_LENGTH_STATS_SQL = f"""SELECT count(*) AS n, avg(raw_length) AS length_avg, max(raw_length) AS length_max
+FROM {PRINTED_ROWS_SQL} WHERE category = 'Appliances'"""
+RAW_PRICE_STATS_SQL = f"""SELECT count(*) AS n, avg(price) AS price_avg, max(price) AS price_max
+FROM {_PARSED_SQL} WHERE category = 'Appliances' AND {S.positive('price')}"""
+RAW_LENGTH_HISTOGRAM_SQL = S.histogram(
+    f"(SELECT * FROM {PRINTED_ROWS_SQL} WHERE category = 'Appliances')", "raw_length", 0, 5900, 100)
+RAW_PRICE_HISTOGRAM_SQL = S.histogram(
+    f"(SELECT * FROM {_PARSED_SQL} WHERE category = 'Appliances' AND {S.positive('price')})",
+    "price", 0, 990, 10)

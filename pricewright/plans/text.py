@@ -10,6 +10,7 @@ from ..functions import text as T
 from ..operators import filters
 from ..operators.tokens import default_tokenizer
 from ..sources.tables import read_raw
+from . import sqlparts as S
 
 _SHAPE = ["item_id", "title", "description", "features", "details"]
 
@@ -108,3 +109,31 @@ def truncate_tokens(spark: SparkSession, data_dir: str, tokenizer=None,
     return kept.select("item_id",
                        F.least(F.col("enc.n_tokens"), F.lit(cfg.max_tokens)).cast("int").alias("n_kept"),
                        F.col("enc.head").alias("text"))
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+
+_FEATURE_LINES_SQL = """(SELECT item_id, CAST(generate_subscripts(features, 1) - 1 AS INTEGER) AS pos,
+  unnest(features) AS line FROM product_meta)"""
+_FORMED_SQL = f"(SELECT * FROM product_meta WHERE {S.well_formed()})"
+_LONG_SQL = (f"(SELECT *, CAST(length(content) AS INTEGER) AS content_length FROM "
+             f"(SELECT *, {S.content()} AS content FROM {_FORMED_SQL}) WHERE length(content) > 300)")
+_TEXT_SQL = f"(SELECT *, {S.compose('title', 'content')} AS text FROM {_LONG_SQL})"
+_TOKENS_SQL = f"(SELECT *, {S.tokens('text')} AS tok FROM {_TEXT_SQL})"
+
+CLEAN_DETAILS_SQL = f"SELECT item_id, {S.clean_details('details')} AS cleaned FROM product_meta"
+NORMALIZE_SEPARATORS_SQL = f"SELECT item_id, pos, {S.normalize('line')} AS normalized FROM {_FEATURE_LINES_SQL}"
+REPAIR_COMMAS_SQL = f"SELECT item_id, pos, {S.repair(S.normalize('line'))} AS repaired FROM {_FEATURE_LINES_SQL}"
+DROP_PRODUCT_CODES_SQL = f"SELECT item_id, pos, {S.clean('line')} AS kept_text FROM {_FEATURE_LINES_SQL}"
+CLEAN_TEXT_SQL = f"SELECT item_id, {S.clean('title')} AS cleaned FROM product_meta"
+COMBINE_FIELDS_SQL = f"SELECT item_id, {S.content()} AS content FROM {_FORMED_SQL}"
+MIN_CHARS_FILTER_SQL = f"SELECT item_id, content_length FROM {_LONG_SQL}"
+TRUNCATE_CHARS_SQL = f"SELECT item_id, substring(content, 1, 1120) AS truncated FROM {_LONG_SQL}"
+COMPOSE_TEXT_SQL = f"SELECT item_id, text FROM {_TEXT_SQL}"
+TRAINING_PROMPT_SQL = f"""SELECT item_id, {S.prompt('text', 'price')} AS prompt
+FROM (SELECT item_id, text, {S.parse_price('price')} AS price FROM {_TEXT_SQL})
+WHERE {S.in_range('price')}"""
+TOKENIZE_SQL = f"SELECT item_id, CAST(len(tok) AS INTEGER) AS n_tokens FROM {_TOKENS_SQL}"
+MIN_TOKENS_FILTER_SQL = f"SELECT item_id, CAST(len(tok) AS INTEGER) AS n_tokens FROM {_TOKENS_SQL} WHERE len(tok) > 150"
+TRUNCATE_TOKENS_SQL = f"""SELECT item_id, CAST(least(len(tok), 160) AS INTEGER) AS n_kept,
+  array_to_string(tok[1:160], '') AS text FROM {_TOKENS_SQL} WHERE len(tok) > 150"""
