@@ -140,50 +140,37 @@ def dataset_statistics(labeled: DataFrame, names: list[str]) -> DataFrame:
 
 
 def statistics_report(items: DataFrame, name: str = "Dataset") -> DataFrame:
-    """The statistics of one item set as ``line_no, label, value`` report lines."""
-    per_cat = items.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("price").alias("price_sum"),
-        F.max("price").alias("price_max"),
+    """The statistics of one item set as ``line_no, label, value`` report lines.
+
+    A global aggregate (one row even for an empty set) gives lines 1-5; a
+    per-category count gives one line per category in byte order of its name.
+    """
+    totals = items.agg(
+        F.count(F.lit(1)).alias("count"),
         F.min("price").alias("price_min"),
-        F.sum("token_count").alias("token_sum"),
-    )
-    # per_cat has one row per category; the windows below run over it alone.
-    total = F.sum("n").over(_whole())
-    summary = per_cat.select(
-        "category", "n",
-        total.alias("count"),
-        (F.sum("price_sum").over(_whole()) / total).alias("price_avg"),
-        F.max("price_max").over(_whole()).alias("price_max"),
-        F.min("price_min").over(_whole()).alias("price_min"),
-        (F.sum("token_sum").over(_whole()) / total).alias("token_avg"),
+        F.max("price").alias("price_max"),
+        F.avg("price").alias("price_avg"),
+        F.avg("token_count").alias("token_avg"),
     )
-    first =F.row_number().over(Window.orderBy(F.col("category").asc_nulls_first()))
-    ranked = summary.withColumn("_r", first)
-    one = ranked.where(F.col("_r") == 1)
-    lines = [
-        one.select(F.lit(2).alias("line_no"), F.lit("Total Items").alias("label"),
-                   thousands(F.col("count")).alias("value")),
-        one.select(F.lit(3), F.lit("Price Range"),
-                   F.concat(F.lit("$"), two_decimals(F.col("price_min")), F.lit(" - $"),
-                            two_decimals(F.col("price_max")))),
-        one.select(F.lit(4), F.lit("Average Price"), F.concat(F.lit("$"), two_decimals(F.col("price_avg")))),
-        one.select(F.lit(5), F.lit("Average Tokens"), one_decimal(F.col("token_avg"))),
-        ranked.select((F.col("_r") + 5).cast("int"), F.coalesce("category", F.lit("None")),
-                      thousands(F.col("n"))),
-    ]
-    spark = items.sparkSession
-    fixed = spark.createDataFrame(
-        [(1, "title", f"{name} Statistics"), (2, "Total Items", "0"), (3, "Price Range", None),
-         (4, "Average Price", None), (5, "Average Tokens", None)],
-        "line_no int, label string, value string")
-    body = lines[0]
-    for part in lines[1:]:
-        body = body.union(part)
-    body = body.toDF("line_no", "label", "value")
-    # Lines 2-5 come from the data when there is any; otherwise the fixed defaults stay.
-    defaults = fixed.join(body.select("line_no"), "line_no", "left_anti")
-    return defaults.unionByName(body)
+
+    def line(no: int, label: str, value: Column) -> Column:
+        return F.struct(F.lit(no).alias("line_no"), F.lit(label).alias("label"), value.alias("value"))
+
+    head = totals.select(F.inline(F.array(
+        line(1, "title", F.lit(f"{name} Statistics")),
+        line(2, "Total Items", thousands(F.col("count"))),
+        line(3, "Price Range", F.concat(F.lit("$"), two_decimals(F.col("price_min")), F.lit(" - $"),
+                                        two_decimals(F.col("price_max")))),
+        line(4, "Average Price", F.concat(F.lit("$"), two_decimals(F.col("price_avg")))),
+        line(5, "Average Tokens", one_decimal(F.col("token_avg"))),
+    )))
+    counts = items.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    # counts has one row per category, so one ordered window over it is cheap.
+    order = Window.orderBy(F.col("category").asc_nulls_first())
+    per_category = counts.select((F.row_number().over(order) + 5).cast("int").alias("line_no"),
+                                 F.coalesce("category", F.lit("None")).alias("label"),
+                                 thousands(F.col("n")).alias("value"))
+    return head.unionByName(per_category)
 
 
 def dataset_profile(items: DataFrame, dataset: str,
