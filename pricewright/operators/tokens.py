@@ -118,15 +118,18 @@ class SubwordTokenizer:
             spark.sparkContext.addFile(self.path)
             _SHIPPED.add(key)
 
-    def _encode_chunks(self, texts: pd.Series, add_special: bool):
+    def _encode(self, texts: pd.Series, add_special: bool):
+        """Encodings aligned with ``texts``: None where the text is null."""
         tok = _load(self.file_name)
-        mask = texts.notna().to_numpy()
-        values = texts[mask].tolist()
-        encodings = []
-        for i in range(0, len(values), self.batch_rows):
-            encodings.extend(tok.encode_batch(values[i:i + self.batch_rows],
-                                              add_special_tokens=add_special))
-        return tok, mask, encodings
+        values = texts.tolist()
+        present = [k for k, v in enumerate(values) if v is not None]
+        out = [None] * len(values)
+        for start in range(0, len(present), self.batch_rows):
+            chunk = present[start:start + self.batch_rows]
+            encoded = tok.encode_batch([values[k] for k in chunk], add_special_tokens=add_special)
+            for k, e in zip(chunk, encoded):
+                out[k] = e.ids
+        return tok, out
 
     def encode_head(self, text: Column, n: int) -> Column:
         me = self
@@ -134,14 +137,14 @@ class SubwordTokenizer:
         @F.pandas_udf(HEAD_TYPE)
         def head_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                tok, mask, enc = me._encode_chunks(texts, add_special=False)
-                counts = [len(e.ids) for e in enc]
-                heads = tok.decode_batch([e.ids[:n] for e in enc], skip_special_tokens=False) if enc else []
-                out = pd.DataFrame({"n_tokens": pd.Series([None] * len(texts), dtype="Int32"),
-                                    "head": pd.Series([None] * len(texts), dtype=object)})
-                out.loc[mask, "n_tokens"] = counts
-                out.loc[mask, "head"] = heads
-                yield out
+                tok, ids = me._encode(texts, add_special=False)
+                present = [k for k, x in enumerate(ids) if x is not None]
+                decoded = tok.decode_batch([ids[k][:n] for k in present], skip_special_tokens=False)
+                heads = [None] * len(ids)
+                for k, h in zip(present, decoded):
+                    heads[k] = h
+                counts = pd.array([None if x is None else len(x) for x in ids], dtype="Int32")
+                yield pd.DataFrame({"n_tokens": counts, "head": pd.Series(heads, dtype=object)})
 
         return head_udf(text)
 
@@ -151,10 +154,8 @@ class SubwordTokenizer:
         @F.pandas_udf(T.IntegerType())
         def count_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                _, mask, enc = me._encode_chunks(texts, add_special=False)
-                out = pd.Series([None] * len(texts), dtype="Int32")
-                out[mask] = [len(e.ids) for e in enc]
-                yield out
+                _, ids = me._encode(texts, add_special=False)
+                yield pd.Series(pd.array([None if x is None else len(x) for x in ids], dtype="Int32"))
 
         return count_udf(text)
 
@@ -164,22 +165,19 @@ class SubwordTokenizer:
         @F.pandas_udf(TAIL_TYPE)
         def tail_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                tok, mask, enc = me._encode_chunks(texts, add_special=True)
+                tok, ids = me._encode(texts, add_special=True)
                 counts, pieces = [], []
-                for e in enc:
-                    ids = e.ids
-                    last = ids[-k:] if ids else []
-                    decoded = [tok.decode([i], skip_special_tokens=False) for i in last]
-                    counts.append(len(ids))
-                    pieces.append([{"k": j + 1, "piece": decoded[len(decoded) - 1 - j]}
-                                   for j in range(len(decoded))])
-                out = pd.DataFrame({"n_tokens": pd.Series([None] * len(texts), dtype="Int32"),
-                                    "pieces": pd.Series([None] * len(texts), dtype=object)})
-                out.loc[mask, "n_tokens"] = counts
-                idx = out.index[mask]
-                for pos, value in zip(idx, pieces):
-                    out.at[pos, "pieces"] = value
-                yield out
+                for x in ids:
+                    if x is None:
+                        counts.append(None)
+                        pieces.append(None)
+                        continue
+                    last = x[-k:] if x else []
+                    counts.append(len(x))
+                    pieces.append([{"k": j + 1, "piece": tok.decode([t], skip_special_tokens=False)}
+                                   for j, t in enumerate(reversed(last))])
+                yield pd.DataFrame({"n_tokens": pd.array(counts, dtype="Int32"),
+                                    "pieces": pd.Series(pieces, dtype=object)})
 
         return tail_udf(text)
 
