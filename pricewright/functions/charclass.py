@@ -57,3 +57,23 @@ def digit_class() -> str:
 def separator_run() -> str:
     """One or more whitespace characters or any of ``: [ ] " { } 【 】``."""
     return "[:\\[\\]\"{}【】" + whitespace_body() + "]+"
+
+
+# Bracket and quote marks that the cleaner treats like whitespace.
+SEPARATOR_MARKS = ':[]"{}【】'
+
+
+def _chars(predicate) -> str:
+    return "".join(chr(cp) for lo, hi in _ranges(predicate) for cp in range(lo, hi + 1))
+
+
+@lru_cache(maxsize=None)
+def whitespace_chars() -> str:
+    """Every character where ``str.isspace`` is true."""
+    return _chars(str.isspace)
+
+
+@lru_cache(maxsize=None)
+def digit_chars() -> str:
+    """Every character where ``str.isdigit`` is true."""
+    return _chars(str.isdigit)

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, REMOVAL_PHRASES, CurationConfig
-from .charclass import digit_class, separator_run
+from .charclass import SEPARATOR_MARKS, digit_chars, whitespace_chars
 from .prices import answer_digits
 
 CODE_MIN_LENGTH = 7
@@ -25,10 +25,16 @@ def clean_details(details: Column, phrases=REMOVAL_PHRASES) -> Column:
 
 
 def normalize_separators(text: Column) -> Column:
-    """Turn every run of whitespace or ``: [ ] " { } 【 】`` into one space, then trim."""
-    # After the replacement only plain spaces can sit at the ends, so trimming
-    # spaces equals stripping Unicode whitespace.
-    return F.trim(F.regexp_replace(text, separator_run(), " "))
+    """Turn every run of whitespace or ``: [ ] " { } 【 】`` into one space, then trim.
+
+    Each such character is first mapped to a space with ``translate`` (a hash
+    lookup per character, far cheaper than a regex class of many ranges); a
+    run of them is then a run of spaces.  Only plain spaces can then sit at
+    the ends, so trimming spaces equals stripping Unicode whitespace.
+    """
+    marks = whitespace_chars() + SEPARATOR_MARKS
+    spaced = F.translate(text, marks, " " * len(marks))
+    return F.trim(F.regexp_replace(spaced, " +", " "))
 
 
 def repair_commas(text: Column) -> Column:
@@ -40,9 +46,11 @@ def repair_commas(text: Column) -> Column:
 
 def drop_product_codes(text: Column) -> Column:
     """Drop space-separated words of 7+ characters that hold a digit."""
-    digit = digit_class()
+    digits = digit_chars()
     words = F.split(text, " ", -1)
-    kept = F.filter(words, lambda w: (F.length(w) < CODE_MIN_LENGTH) | ~w.rlike(digit))
+    # A word holds a digit when deleting every digit character shortens it.
+    kept = F.filter(words, lambda w: (F.length(w) < CODE_MIN_LENGTH)
+                    | (F.length(F.translate(w, digits, "")) == F.length(w)))
     return F.when(text.isNotNull(), F.array_join(kept, " "))
 
 

@@ -33,7 +33,8 @@ def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_
     text = F.when(F.length("_content") > cfg.min_chars,
                   compose_text(F.col("title"), truncate_chars(F.col("_content"), cfg.ceiling_chars)))
     staged = staged.select(*base, text.alias("_text"))
-    staged = staged.select(*base, tokenizer.encode_head(F.col("_text"), cfg.max_tokens).alias("_enc"))
+    staged = computed_once(staged.select(*base, tokenizer.encode_head(F.col("_text"), cfg.max_tokens)
+                                         .alias("_enc")))
     include = F.coalesce(
         (F.col("_enc.n_tokens") > cfg.min_tokens) & answer_digits(F.col("price")).isNotNull(),
         F.lit(False))
@@ -46,6 +47,17 @@ def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_
                          "details", "prompt", "include")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, re-emitted by a generator.
+
+    A later filter on a column computed here (such as ``include``) would
+    otherwise be pushed below the projection by substituting the column's
+    expression, and the cleaning and tokenizing would run twice per row.
+    Filters cannot move below a generator's output, so they stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def validated_rows(raw: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw rows with a parsed in-range price and a well-formed shape."""
     return malformed_row_filter(price_range_filter(parse_prices(raw), cfg))

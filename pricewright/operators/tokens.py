@@ -60,11 +60,11 @@ class PieceTokenizer:
         return F.regexp_extract_all(text, F.lit(self.pattern), F.lit(0))
 
     def encode_head(self, text: Column, n: int) -> Column:
+        # The pieces are referenced only by unconditional children of one
+        # struct, so code generation evaluates the regex once per row.
         tok = self.pieces(text)
-        return F.when(text.isNotNull(), F.struct(
-            F.size(tok).alias("n_tokens"),
-            F.array_join(F.slice(tok, 1, n), "").alias("head"),
-        ))
+        return F.struct(F.size(tok).alias("n_tokens"),
+                        F.array_join(F.slice(tok, 1, n), "").alias("head"))
 
     def count(self, text: Column) -> Column:
         return F.size(self.pieces(text))
@@ -72,14 +72,9 @@ class PieceTokenizer:
     def tail(self, text: Column, k: int = 10) -> Column:
         tok = self.pieces(text)
         n = F.size(tok)
-        ks = F.sequence(F.lit(1), F.least(n, F.lit(k)))
-        pieces = F.transform(ks, lambda i: F.struct(
-            i.alias("k"), F.element_at(tok, n - i + 1).alias("piece")))
-        empty = F.array().cast(T.ArrayType(PIECE_TYPE))
-        return F.when(text.isNotNull(), F.struct(
-            n.alias("n_tokens"),
-            F.when(n > 0, pieces).otherwise(empty).alias("pieces"),
-        ))
+        last = F.reverse(F.slice(tok, F.greatest(n - k + 1, F.lit(1)), k))
+        pieces = F.transform(last, lambda x, i: F.struct((i + 1).alias("k"), x.alias("piece")))
+        return F.struct(n.alias("n_tokens"), pieces.alias("pieces"))
 
 
 _LOADED: dict[str, object] = {}

@@ -63,11 +63,24 @@ def _read(spark: SparkSession, data_dir: str, name: str, columns: dict, wanted)
     return df.select(*[F.col(c).cast(columns[c]).alias(c) for c in wanted])
 
 
+def spread(df: DataFrame, key: str = "item_id") -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than there are cores.
+
+    A large table is read in far more splits than cores and is left alone; a
+    small file with one row group would otherwise put all per-row work (text
+    cleaning, tokenizing) in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_raw(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Raw product rows with the fixed raw schema (a subset of columns if given)."""
     wanted = list(columns) if columns else ["item_id", "title", "description", "features",
                                             "details", "price", "category"]
-    return _read(spark, data_dir, "product_meta", RAW_COLUMNS, wanted)
+    return spread(_read(spark, data_dir, "product_meta", RAW_COLUMNS, wanted))
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
