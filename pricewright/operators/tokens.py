@@ -30,7 +30,6 @@ import os
 from typing import Iterator
 
 import pandas as pd
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,28 +76,81 @@ class PieceTokenizer:
         return F.struct(n.alias("n_tokens"), pieces.alias("pieces"))
 
 
-_LOADED: dict[str, object] = {}
 _SHIPPED: set[tuple[str, str]] = set()
 
 
-def _load(file_name: str):
-    tok = _LOADED.get(file_name)
-    if tok is None:
+def _subword_udfs(file_name: str, batch_rows: int):
+    """Pandas UDF bodies for one vocabulary file.
+
+    The bodies import only pandas, pyspark and tokenizers and load the
+    vocabulary once per task, so executors need nothing from this package.
+    """
+
+    def encode(tok, texts, add_special):
+        values = texts.tolist()
+        present = [k for k, v in enumerate(values) if v is not None]
+        ids = [None] * len(values)
+        for start in range(0, len(present), batch_rows):
+            chunk = present[start:start + batch_rows]
+            for k, e in zip(chunk, tok.encode_batch([values[k] for k in chunk],
+                                                    add_special_tokens=add_special)):
+                ids[k] = e.ids
+        return ids
+
+    def load():
+        from pyspark import SparkFiles
         from tokenizers import Tokenizer
 
-        local = SparkFiles.get(file_name)
-        if not os.path.exists(local):
-            raise FileNotFoundError(f"tokenizer file {file_name} was not shipped to this worker")
-        tok = Tokenizer.from_file(local)
-        _LOADED[file_name] = tok
-    return tok
+        return Tokenizer.from_file(SparkFiles.get(file_name))
+
+    def head(batches: Iterator[pd.Series], n: int) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        tok = load()
+        for texts in batches:
+            ids = encode(tok, texts, False)
+            present = [k for k, x in enumerate(ids) if x is not None]
+            heads = [None] * len(ids)
+            for k, h in zip(present, tok.decode_batch([ids[k][:n] for k in present],
+                                                      skip_special_tokens=False)):
+                heads[k] = h
+            counts = pandas.array([None if x is None else len(x) for x in ids], dtype="Int32")
+            yield pandas.DataFrame({"n_tokens": counts, "head": pandas.Series(heads, dtype=object)})
+
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import pandas
+
+        tok = load()
+        for texts in batches:
+            ids = encode(tok, texts, False)
+            yield pandas.Series(pandas.array([None if x is None else len(x) for x in ids], dtype="Int32"))
+
+    def tail(batches: Iterator[pd.Series], k: int) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        tok = load()
+        for texts in batches:
+            counts, pieces = [], []
+            for x in encode(tok, texts, True):
+                if x is None:
+                    counts.append(None)
+                    pieces.append(None)
+                    continue
+                counts.append(len(x))
+                pieces.append([{"k": j + 1, "piece": tok.decode([t], skip_special_tokens=False)}
+                               for j, t in enumerate(reversed(x[-k:] if x else []))])
+            yield pandas.DataFrame({"n_tokens": pandas.array(counts, dtype="Int32"),
+                                    "pieces": pandas.Series(pieces, dtype=object)})
+
+    return head, count, tail
 
 
 class SubwordTokenizer:
     """A ``tokenizers`` vocabulary file, run in Arrow-batched pandas UDFs.
 
     The file is shipped to every executor with ``SparkContext.addFile``, so the
-    path only has to be readable from the Spark driver.
+    path only has to be readable from the Spark driver.  Each task loads the
+    vocabulary once and encodes its rows in batches of ``batch_rows``.
     """
 
     name = "subword"
@@ -106,75 +158,31 @@ class SubwordTokenizer:
     def __init__(self, path: str, spark: SparkSession | None = None, batch_rows: int = 512):
         self.path = os.path.abspath(path)
         self.file_name = os.path.basename(self.path)
-        self.batch_rows = batch_rows
         spark = spark or SparkSession.getActiveSession()
         key = (spark.sparkContext.applicationId, self.path)
         if key not in _SHIPPED:
             spark.sparkContext.addFile(self.path)
             _SHIPPED.add(key)
-
-    def _encode(self, texts: pd.Series, add_special: bool):
-        """Encodings aligned with ``texts``: None where the text is null."""
-        tok = _load(self.file_name)
-        values = texts.tolist()
-        present = [k for k, v in enumerate(values) if v is not None]
-        out = [None] * len(values)
-        for start in range(0, len(present), self.batch_rows):
-            chunk = present[start:start + self.batch_rows]
-            encoded = tok.encode_batch([values[k] for k in chunk], add_special_tokens=add_special)
-            for k, e in zip(chunk, encoded):
-                out[k] = e.ids
-        return tok, out
+        self._head, self._count, self._tail = _subword_udfs(self.file_name, batch_rows)
 
     def encode_head(self, text: Column, n: int) -> Column:
-        me = self
-
-        @F.pandas_udf(HEAD_TYPE)
-        def head_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in batches:
-                tok, ids = me._encode(texts, add_special=False)
-                present = [k for k, x in enumerate(ids) if x is not None]
-                decoded = tok.decode_batch([ids[k][:n] for k in present], skip_special_tokens=False)
-                heads = [None] * len(ids)
-                for k, h in zip(present, decoded):
-                    heads[k] = h
-                counts = pd.array([None if x is None else len(x) for x in ids], dtype="Int32")
-                yield pd.DataFrame({"n_tokens": counts, "head": pd.Series(heads, dtype=object)})
-
-        return head_udf(text)
+        body = self._head
 
-    def count(self, text: Column) -> Column:
-        me = self
+        def head(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            return body(batches, n)
 
-        @F.pandas_udf(T.IntegerType())
-        def count_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                _, ids = me._encode(texts, add_special=False)
-                yield pd.Series(pd.array([None if x is None else len(x) for x in ids], dtype="Int32"))
+        return F.pandas_udf(head, HEAD_TYPE)(text)
 
-        return count_udf(text)
+    def count(self, text: Column) -> Column:
+        return F.pandas_udf(self._count, T.IntegerType())(text)
 
     def tail(self, text: Column, k: int = 10) -> Column:
-        me = self
-
-        @F.pandas_udf(TAIL_TYPE)
-        def tail_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in batches:
-                tok, ids = me._encode(texts, add_special=True)
-                counts, pieces = [], []
-                for x in ids:
-                    if x is None:
-                        counts.append(None)
-                        pieces.append(None)
-                        continue
-                    last = x[-k:] if x else []
-                    counts.append(len(x))
-                    pieces.append([{"k": j + 1, "piece": tok.decode([t], skip_special_tokens=False)}
-                                   for j, t in enumerate(reversed(last))])
-                yield pd.DataFrame({"n_tokens": pd.array(counts, dtype="Int32"),
-                                    "pieces": pd.Series(pieces, dtype=object)})
-
-        return tail_udf(text)
+        body = self._tail
+
+        def tail(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            return body(batches, k)
+
+        return F.pandas_udf(tail, TAIL_TYPE)(text)
 
 
 def default_tokenizer() -> PieceTokenizer:
