@@ -3,4 +3,6 @@ datasets for price-prediction language models."""
 
 from .config import DEFAULT_CONFIG, CurationConfig
 
+__version__ = "0.1.0"
+
 __all__ = ["CurationConfig", "DEFAULT_CONFIG"]

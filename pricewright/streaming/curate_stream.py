@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .. import __version__
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..operators.curate import union_categories
 from ..session import stable_dir
@@ -63,11 +64,15 @@ def curate_stream(spark: SparkSession, data_dir: str, tokenizer=None,
                   cfg: CurationConfig = DEFAULT_CONFIG, work_dir: str | None = None) -> DataFrame:
     """Run the stream over everything that has arrived, then read the sink.
 
-    The sink and progress live in a folder fixed by the input path, so calling
-    this again resumes where the last run stopped instead of starting over.
+    The sink and progress live in a folder fixed by the input path, the
+    curation settings, the tokenizer and the library version, so calling this
+    again resumes where the last run stopped instead of starting over, while a
+    run with other settings gets a sink of its own.
     """
     raw_path = table_path(data_dir, "product_meta")
-    key = hashlib.sha1(os.path.abspath(raw_path).encode()).hexdigest()[:16]
+    tok_name = getattr(tokenizer, "path", None) or type(tokenizer).__name__
+    identity = "|".join([os.path.abspath(raw_path), repr(cfg), str(tok_name), __version__])
+    key = hashlib.sha1(identity.encode()).hexdigest()[:16]
     base = work_dir or stable_dir(spark, "curate_stream", key)
     sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
     query = start_curation_stream(spark, raw_path, read_categories(spark, data_dir), sink, checkpoint,

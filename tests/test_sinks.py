@@ -39,3 +39,16 @@ def test_build_dataset_is_repeatable(spark):
     b = sorted(dataset.build_dataset(spark, path, out, cfg=CFG).collect())
     assert a == b and len(a) == 60
     assert sorted(r.position for r in a) == list(range(60))
+
+
+def test_missing_title_column_is_a_schema_error(spark):
+    import pytest
+
+    from pricewright.plans import raw
+    from pricewright.sources.tables import SchemaError
+
+    folder = tempfile.mkdtemp(prefix="pricewright-schema-")
+    table = spark.read.parquet(os.path.join(data_dir("sf0.001"), "product_meta.parquet"))
+    table.drop("title").write.parquet(os.path.join(folder, "product_meta.parquet"))
+    with pytest.raises(SchemaError):
+        raw.scan_category(spark, folder)
