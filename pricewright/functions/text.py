@@ -44,13 +44,22 @@ def repair_commas(text: Column) -> Column:
     return F.replace(out, F.lit(",,"), F.lit(","))
 
 
+def has_digit(word: Column) -> Column:
+    """True when the word holds a character for which ``str.isdigit`` is true.
+
+    The only such ASCII characters are 0-9, which a one-byte regex class finds
+    quickly; only words with non-ASCII characters pay for the full test
+    (deleting every digit character and comparing lengths).
+    """
+    digits = digit_chars()
+    full = F.length(F.translate(word, digits, "")) < F.length(word)
+    return word.rlike("[0-9]") | (word.rlike("[^\\x00-\\x7F]") & full)
+
+
 def drop_product_codes(text: Column) -> Column:
     """Drop space-separated words of 7+ characters that hold a digit."""
-    digits = digit_chars()
     words = F.split(text, " ", -1)
-    # A word holds a digit when deleting every digit character shortens it.
-    kept = F.filter(words, lambda w: (F.length(w) < CODE_MIN_LENGTH)
-                    | (F.length(F.translate(w, digits, "")) == F.length(w)))
+    kept = F.filter(words, lambda w: (F.length(w) < CODE_MIN_LENGTH) | ~has_digit(w))
     return F.when(text.isNotNull(), F.array_join(kept, " "))
 
 
