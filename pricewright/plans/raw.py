@@ -13,6 +13,7 @@ from ..config import DEFAULT_CONFIG, CurationConfig
 from ..functions.prices import is_positive_price, parse_price, round_half_even
 from ..functions.text import raw_content_length as printed_length
 from ..operators import filters
+from ..operators.delivery import rows_of_counted_files
 from ..operators.profile import histogram, value_stats
 from ..sources.tables import read_categories, read_manifest, read_raw
 from . import sqlparts as S
@@ -25,24 +26,18 @@ def scan_category(spark: SparkSession, data_dir: str, category: str = "Appliance
     return read_raw(spark, data_dir).where(F.col("category") == F.lit(category)).select(*RAW_OUT)
 
 
-def latest_complete_files(manifest: DataFrame) -> DataFrame:
-    """File ids whose latest delivery (by time, then delivery id) completed."""
-    latest = manifest.groupBy("file_id").agg(
-        F.max_by("status", F.struct("delivered_at", "delivery_id")).alias("status"))
-    return latest.where(F.col("status") == "complete").select("file_id")
+def scan_delivered(spark: SparkSession, data_dir: str, max_broadcast_ids: int | None = None) -> DataFrame:
+    """Raw rows whose file's latest delivery (by time, then delivery id) completed.
 
-
-def scan_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows whose file's latest delivery completed.
-
-    A semi join on file_id; the manifest side is one row per file, and adaptive
-    execution broadcasts it when its measured size allows, else shuffles.
+    The decision is made per file on narrow data, then the raw rows are
+    filtered against the smaller side of it, broadcast when its size fits the
+    budget, so the wide raw rows are normally never shuffled.
     """
     raw = read_raw(spark, data_dir, ["item_id", "file_id", "category", "title", "description",
                                      "features", "details", "price", "loaded_at"])
-    return raw.join(latest_complete_files(read_manifest(spark, data_dir)), "file_id", "left_semi") \
-              .select("item_id", "file_id", "category", "title", "description", "features",
-                      "details", "price", "loaded_at")
+    kept = rows_of_counted_files(raw, read_manifest(spark, data_dir), max_broadcast_ids)
+    return kept.select("item_id", "file_id", "category", "title", "description", "features",
+                       "details", "price", "loaded_at")
 
 
 def category_tag(spark: SparkSession, data_dir: str) -> DataFrame:
