@@ -20,10 +20,16 @@ from ..functions.text import test_prompt
 
 SHUFFLE_PURPOSE = "shuffle"
 
+# Rows ranked together in one bucket at most (on average), so that a bucket's
+# sort stays a modest task however many items there are.
+ROWS_PER_BUCKET = 1_000_000
 
-def default_buckets(spark: SparkSession) -> int:
-    """One ranking bucket per shuffle partition."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+def default_buckets(spark: SparkSession, n_rows: int = 0) -> int:
+    """At least one ranking bucket per shuffle partition, and enough buckets
+    that each holds about ``ROWS_PER_BUCKET`` rows or fewer."""
+    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(partitions, -(-n_rows // ROWS_PER_BUCKET))
 
 
 def assign_positions(df: DataFrame, u_col: str, id_col: str, buckets: int,
@@ -49,7 +55,7 @@ def _with_shuffle_draw(items: DataFrame, cfg: CurationConfig) -> DataFrame:
 def seeded_shuffle(items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG,
                    buckets: int | None = None) -> DataFrame:
     """Every item with its zero-based ``position`` in the seeded random order."""
-    buckets = buckets or default_buckets(items.sparkSession)
+    buckets = buckets or default_buckets(items.sparkSession, items.count())
     return assign_positions(_with_shuffle_draw(items, cfg), "_u", "item_id", buckets).drop("_u")
 
 
@@ -66,21 +72,21 @@ def train_test_split(items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG,
     pre-filtered to those whose draw lies below a bound that leaves a little
     more than that many (checked exactly, widened if short) before ranking.
     """
-    spark = items.sparkSession
-    buckets = buckets or default_buckets(spark)
     keep = cfg.train_size + cfg.test_size
     drawn = _with_shuffle_draw(items, cfg)
     n = drawn.count()
     u_max = 1.0
-    cand = drawn
+    cand, n_cand = drawn, n
     if 0 < keep < n:
         u_max = min(1.0, _prefix_margin(keep) / n)
         if u_max < 1.0:
             bounded = drawn.where(F.col("_u") <= F.lit(u_max))
-            if bounded.count() >= keep:
-                cand = bounded
+            n_bounded = bounded.count()
+            if n_bounded >= keep:
+                cand, n_cand = bounded, n_bounded
             else:
                 u_max = 1.0
+    buckets = buckets or default_buckets(items.sparkSession, n_cand)
     ranked = assign_positions(cand, "_u", "item_id", buckets, u_max=u_max)
     split = (F.when(F.col("position") < cfg.train_size, F.lit("train"))
               .when(F.col("position") < keep, F.lit("test")))

@@ -35,11 +35,13 @@ SINK_SCHEMA = T.StructType([
 
 def start_curation_stream(spark: SparkSession, raw_path: str, categories: DataFrame, sink_path: str,
                           checkpoint_path: str, tokenizer=None, cfg: CurationConfig = DEFAULT_CONFIG,
-                          files_per_batch: int = 1, available_now: bool = True):
+                          files_per_batch: int = 256, available_now: bool = True):
     """Start the streaming curation and return the ``StreamingQuery``.
 
     ``raw_path`` is a Parquet file or folder of raw rows; new files are picked
-    up oldest first, ``files_per_batch`` at a time.
+    up oldest first, ``files_per_batch`` at a time.  Curation keeps no state,
+    so a batch's size only trades latency against per-batch overhead; a few
+    hundred files give every core of a large cluster work in each batch.
     """
     if os.path.isdir(raw_path) or raw_path.endswith("/"):
         folder, glob = raw_path, "*.parquet"

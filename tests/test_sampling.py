@@ -114,3 +114,10 @@ def test_head_sample_and_item_at_position(spark):
     assert sorted(r.position for r in head) == [30, 31, 32, 33, 34]
     assert [r.position for r in ordering.item_at_position(split, 29, cfg).collect()] == [29]
     assert [r.position for r in ordering.item_at_position(split, 398_000, cfg).collect()] == [0]
+
+
+def test_bucket_count_grows_with_rows(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ordering.default_buckets(spark) == partitions
+    assert ordering.default_buckets(spark, 10 * ordering.ROWS_PER_BUCKET) == max(partitions, 10)
+    assert ordering.default_buckets(spark, 10_000 * ordering.ROWS_PER_BUCKET + 1) == 10_001

@@ -30,7 +30,8 @@ def test_restart_resumes_without_repeats(spark):
     cats = read_categories(spark, path)
     deliver(0)
     deliver(1)
-    start_curation_stream(spark, incoming, cats, sink, ckpt).awaitTermination()
+    # One file per micro-batch, so the first run commits two batches.
+    start_curation_stream(spark, incoming, cats, sink, ckpt, files_per_batch=1).awaitTermination()
     first = spark.read.schema(SINK_SCHEMA).parquet(sink).count()
     parts[2].coalesce(1).write.parquet(os.path.join(work, "f2"))
     deliver(2)
