@@ -13,9 +13,9 @@ never shuffled by slot:
    from the seed and its ``item_id``; the ``cap`` smallest keys of a slot are
    the weighted sample;
 3. from the slot statistics, a key bound per capped slot that leaves a little
-   over ``cap`` items below it (with a failure chance below 1e-17, and an exact
-   fallback when it fails); only those narrow (slot, key, item_id) candidates
-   are shuffled and ranked;
+   over ``cap`` items below it (with a failure chance below 1e-17; a slot left
+   short has its bound widened and is drawn again); only those narrow
+   (slot, key, item_id) candidates are shuffled and ranked;
 4. the key of each slot's ``cap``-th item (at most ``slot_threshold`` rows) is
    broadcast, and the items are filtered against it in one narrow pass.
 """
@@ -92,6 +92,29 @@ def _candidate_bound(cfg: CurationConfig) -> float:
     return cap + 12.0 * math.sqrt(cap) + 60.0
 
 
+def _candidates(narrow: DataFrame, bounds: dict[int, float]) -> DataFrame:
+    """Narrow rows of the slots in ``bounds`` whose key is at most the slot's bound."""
+    spark = narrow.sparkSession
+    frame = spark.createDataFrame([(int(k), float(v)) for k, v in bounds.items()], "slot int, t double")
+    # frame has one row per capped slot, at most slot_threshold rows.
+    return (narrow.join(F.broadcast(frame), "slot")
+                  .where(F.col("sample_key") <= F.col("t"))
+                  .select("slot", "item_id", "sample_key"))
+
+
+def _short_slots(cand: DataFrame, bounds: dict[int, float], cap: int) -> list[int]:
+    """The slots of ``bounds`` with fewer than ``cap`` candidates."""
+    # One row per capped slot.
+    counts = {r.slot: r.n for r in cand.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return sorted(s for s in bounds if counts.get(s, 0) < cap)
+
+
+# A slot short of candidates has its bound multiplied by this until it has
+# enough; after WIDEN_ROUNDS rounds the bound is dropped altogether.
+WIDEN_FACTOR = 16.0
+WIDEN_ROUNDS = 8
+
+
 def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     """For every capped slot, the (key, item_id) of its cap-th smallest key."""
     cap = cfg.max_per_slot
@@ -103,21 +126,22 @@ def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     bound = F.when(F.col("w_sum") > F.col("w_max") * mu,
                    F.lit(mu) / (F.col("w_sum") - F.col("w_max") * mu)) \
              .otherwise(F.lit(float("inf")))
-    bounds = capped.select("slot", "n_slot", bound.alias("t"))
+    # One row per capped slot: at most slot_threshold rows reach the driver.
+    bounds = {r.slot: r.t for r in capped.select("slot", bound.alias("t")).collect()}
     narrow = slotted.select("slot", "item_id", "sample_key")
-    # bounds has at most slot_threshold rows.
-    cand = (narrow.join(F.broadcast(bounds), "slot")
-                  .where(F.col("sample_key") <= F.col("t"))
-                  .select("slot", "item_id", "sample_key"))
-    cand = cand.checkpoint(eager=True)
-    counts = cand.groupBy("slot").agg(F.count(F.lit(1)).alias("n_cand"))
-    short = (bounds.join(counts, "slot", "left")
-                   .where(F.coalesce(F.col("n_cand"), F.lit(0)) < cap)
-                   .select("slot"))
-    short_slots = [r.slot for r in short.collect()]
-    if short_slots:
-        refill = narrow.where(F.col("slot").isin(short_slots))
-        cand = cand.where(~F.col("slot").isin(short_slots)).unionByName(refill)
+    cand = _candidates(narrow, bounds).checkpoint(eager=True)
+    # Almost never taken: widen the bound of a short slot and draw it again,
+    # never ranking a whole large slot in one task.
+    short = _short_slots(cand, bounds, cap)
+    rounds = 0
+    while short:
+        rounds += 1
+        wider = {s: bounds[s] * WIDEN_FACTOR ** rounds if rounds < WIDEN_ROUNDS else float("inf")
+                 for s in short}
+        refill = _candidates(narrow, wider)
+        cand = (cand.where(~F.col("slot").isin(short)).unionByName(refill)
+                    .checkpoint(eager=True))
+        short = _short_slots(cand, wider, cap)
     order = Window.partitionBy("slot").orderBy("sample_key", "item_id")
     return (cand.withColumn("rank", F.row_number().over(order))
                 .where(F.col("rank") == cap)

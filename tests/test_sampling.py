@@ -58,6 +58,35 @@ def test_short_candidate_set_falls_back_exactly(spark, monkeypatch):
     assert got == expected
 
 
+def _plain_balance(df, cfg):
+    """Balancing written the direct way: rank every item of a slot by its key."""
+    from pyspark.sql import Window
+
+    keyed = sampling._keyed(df, cfg)
+    n = F.count(F.lit(1)).over(Window.partitionBy("slot"))
+    rank = F.row_number().over(Window.partitionBy("slot").orderBy("sample_key", "item_id"))
+    ranked = keyed.withColumn("n", n).withColumn("rank", rank)
+    keep = (F.col("slot") >= cfg.slot_threshold) | (F.col("n") <= cfg.max_per_slot) \
+        | (F.col("rank") <= cfg.max_per_slot)
+    return ranked.where(keep).select("item_id")
+
+
+@pytest.mark.parametrize("bound", [None, 1.0, 0.0])
+def test_balance_equals_ranking_every_item(spark, monkeypatch, bound):
+    # Slot 3 is hot (most rows); slot 250 is above the threshold; slot 0 is dropped.
+    rows = [(i, 3.0 if i % 4 else float(1 + i % 3), "Automotive" if i % 5 else "Appliances")
+            for i in range(4000)]
+    rows += [(10_000 + i, 250.0, "Electronics") for i in range(40)] + [(20_000, 0.2, "Electronics")]
+    df = items(spark, rows)
+    cfg = CurationConfig(max_per_slot=25)
+    expected = sorted(r.item_id for r in _plain_balance(df, cfg).collect())
+    if bound is not None:
+        # A bound far too tight leaves slots short, so they are widened and drawn again.
+        monkeypatch.setattr(sampling, "_candidate_bound", lambda cfg: bound)
+    got = sorted(r.item_id for r in sampling.balance(df, cfg).select("item_id").collect())
+    assert got == expected
+
+
 def test_weighted_draw_expectation(spark):
     """Cap 8 from 10 Automotive (weight 1) and 10 other (weight 5) items keeps
     1.7331 Automotive items on average; unweighted sampling would keep 4."""
