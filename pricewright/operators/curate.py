@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..functions.prices import answer_digits
 from ..functions.text import compose_text, training_prompt, truncate_chars
-from .filters import (content_column, finite_price_filter, malformed_row_filter,
+from .filters import (computed_once, content_column, finite_price_filter, malformed_row_filter,
                       parse_prices, price_positive_filter, price_range_filter)
 from .tokens import default_tokenizer
 
@@ -47,20 +47,10 @@ def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_
                          "details", "prompt", "include")
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """The same rows, re-emitted by a generator.
-
-    A later filter on a column computed here (such as ``include``) would
-    otherwise be pushed below the projection by substituting the column's
-    expression, and the cleaning and tokenizing would run twice per row.
-    Filters cannot move below a generator's output, so they stay above it.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def validated_rows(raw: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw rows with a parsed in-range price and a well-formed shape."""
-    return malformed_row_filter(price_range_filter(parse_prices(raw), cfg))
+    # The shape test reads raw columns only, so it runs first and reaches the scan.
+    return price_range_filter(parse_prices(malformed_row_filter(raw)), cfg)
 
 
 def included(curated: DataFrame) -> DataFrame:
@@ -93,7 +83,7 @@ def curate_exploratory(raw: DataFrame, category: str, tokenizer=None,
     """Included items of one category under the exploratory gate: any positive
     finite price, no upper limit, and no category tag."""
     rows = raw.where(F.col("category") == F.lit(category))
-    rows = malformed_row_filter(finite_price_filter(price_positive_filter(parse_prices(rows))))
+    rows = finite_price_filter(price_positive_filter(parse_prices(malformed_row_filter(rows))))
     items = curate_items(rows, tokenizer, cfg).where(F.col("include"))
     return items.select("item_id", "title", "price", F.lit(None).cast("string").alias("category"),
                         "token_count", "prompt")

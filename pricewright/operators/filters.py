@@ -15,10 +15,26 @@ from ..functions.prices import in_price_range, is_positive_price, parse_price
 from ..functions.text import combine_fields, compose_text, truncate_chars
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, re-emitted by a generator.
+
+    A later filter on a column computed here would otherwise be pushed below
+    the projection by substituting the column's expression, once for every
+    reference to it (a range test names the price four times), and filters,
+    unlike projections, do not share common subexpressions.  Filters cannot
+    move below a generator's output, so they stay above it and read the value.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_prices(raw: DataFrame, source: str = "price", target: str = "price") -> DataFrame:
-    """Rows whose price text parses as a float literal, with the price as a double."""
-    return (raw.withColumn(target, parse_price(F.col(source)))
-               .where(F.col(target).isNotNull()))
+    """Rows whose price text parses as a float literal, with the price as a double.
+
+    Filters on the raw columns should come first: those after this step are
+    not pushed into the scan (see :func:`computed_once`).
+    """
+    parsed = computed_once(raw.withColumn(target, parse_price(F.col(source))))
+    return parsed.where(F.col(target).isNotNull())
 
 
 def price_range_filter(df: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:

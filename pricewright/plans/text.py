@@ -80,8 +80,8 @@ def compose_text(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAU
 
 def training_prompt(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """The prompt template applied to the composed text of in-range priced rows."""
-    rows = _texts(spark, data_dir, cfg, ["price"])
-    rows = filters.price_range_filter(filters.parse_prices(rows), cfg)
+    rows = filters.price_range_filter(filters.parse_prices(_well_formed(spark, data_dir, ["price"])), cfg)
+    rows = filters.with_text(filters.min_chars_filter(rows, cfg), cfg)
     return rows.select("item_id", T.training_prompt(F.col("text"), F.col("price"), cfg).alias("prompt"))
 
 

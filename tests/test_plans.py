@@ -73,3 +73,10 @@ def test_gates_reach_the_scan(no_aqe):
     scans = [d for n, _, d in nodes(df) if "Scan" in n]
     assert any("EqualTo(category,Appliances)" in d and "IsNotNull(title)" in d for d in scans)
     assert all("bought_together" not in d for d in scans)
+
+
+def test_price_is_parsed_once_per_row(no_aqe):
+    df = items.curated_items(no_aqe, data_dir("sf0.001"))
+    parses = [n for n, _, d in nodes(df) if "regexp_replace(price" in d and n in ("Filter", "Project")]
+    # One projection parses the price; no filter repeats the parse per condition.
+    assert parses == ["Project"]
