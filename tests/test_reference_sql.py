@@ -32,10 +32,11 @@ def test_job_matches_sql(spark, tables, job, sql):
     assert diff(job(spark, path), con, sql) == ""
 
 
-def test_capped_balance_matches_sql(spark):
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_capped_balance_matches_sql(spark, tables_name):
     """With a small cap, crowded cheap slots are sampled; the draw is the same
     hashed key in both engines."""
-    path = data_dir("sf0.01")
+    path = data_dir(tables_name)
     cfg = CurationConfig(max_per_slot=5, train_size=200, test_size=50)
     sql = f"WITH {sqlparts.balanced_ctes(cfg)} SELECT item_id, slot, split, position FROM split_items"
     split = dataset.split_items(spark, path, cfg=cfg).select("item_id", "slot", "split", "position")
