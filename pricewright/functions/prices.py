@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII characters that a float literal may be padded with.
-_PAD = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]"
-_TRIM = f"^{_PAD}+|{_PAD}+$"
+# ASCII white space that a float literal may be padded with: space, tab, LF,
+# VT, FF and CR.  U+001C-U+001F are white space to str.isspace but are not
+# stripped by float(), so they make a price unparsable.
+PAD = "[\\t\\n\\x0B\\f\\r ]"
+_TRIM = f"^{PAD}+|{PAD}+$"
 # Decimal float literal with ASCII digits only: '12', '12.', '.5', '-1e2'.
 NUMERIC_PRICE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPECIAL_PRICE = "^[+-]?(nan|inf|infinity)$"

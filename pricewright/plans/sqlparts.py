@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..functions.charclass import digit_class, separator_run
-from ..functions.prices import NUMERIC_PRICE, SPECIAL_PRICE
+from ..functions.prices import NUMERIC_PRICE, PAD, SPECIAL_PRICE
 from ..operators.tokens import PieceTokenizer
 
-_PAD = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]"
 NL = "chr(10)"
 
 
@@ -23,7 +22,7 @@ def lit(s: str) -> str:
 
 
 def parse_price(col: str = "price") -> str:
-    p = f"regexp_replace({col}, {lit('^' + _PAD + '+|' + _PAD + '+$')}, '', 'g')"
+    p = f"regexp_replace({col}, {lit('^' + PAD + '+|' + PAD + '+$')}, '', 'g')"
     numeric = lit(NUMERIC_PRICE.strip("^$"))
     special = lit(SPECIAL_PRICE.strip("^$"))
     return (f"(CASE WHEN regexp_full_match({p}, {numeric}) THEN CAST({p} AS DOUBLE) "
