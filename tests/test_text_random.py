@@ -125,3 +125,22 @@ def test_price_parse_equals_python_float(spark):
         if not same:
             wrong.append((value, have, want))
     assert not wrong, wrong[:5]
+
+
+def test_piece_tokenizer_equals_python_regex(texts):
+    import re
+
+    from pricewright.operators.tokens import PieceTokenizer
+
+    values, df = texts
+    tok = PieceTokenizer()
+    rows = df.select("i", tok.encode_head(F.col("s"), 3).alias("h"), tok.tail(F.col("s"), 2).alias("t")).collect()
+    rule = re.compile(tok.pattern)
+    for r in rows:
+        s = values[r.i]
+        if s is None:
+            continue
+        pieces = rule.findall(s)
+        assert "".join(pieces) == s
+        assert (r.h.n_tokens, r.h.head) == (len(pieces), "".join(pieces[:3])), s
+        assert [p.piece for p in r.t.pieces] == list(reversed(pieces[-2:])), s
