@@ -98,6 +98,11 @@ def _subword_udfs(file_name: str, batch_rows: int):
         return ids
 
     def load():
+        import os
+
+        # A task owns one core; batch encoding would otherwise start a thread
+        # per core in every concurrently running task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from pyspark import SparkFiles
         from tokenizers import Tokenizer
 
