@@ -2,16 +2,24 @@
 
 The shuffled order of items is the ascending order of ``(u, item_id)`` where
 ``u`` is hashed from the seed and the item's key.  Positions are computed
-without ranking everything in one task: items are bucketed by ``u`` (which is
-uniform, so buckets are even), ranked inside their bucket, and shifted by the
-running total of the bucket sizes, a table of at most ``buckets`` rows.
+without ranking everything in one task and without collecting anything:
+
+1. every item gets a bucket from the logarithm of its draw,
+   ``floor(-log2(u) * LOG_STEPS)``, so smaller draws fall in higher buckets;
+2. the bucket sizes (a narrow aggregate of at most ``MAX_BUCKETS`` rows) give
+   each bucket's offset, the number of items in higher buckets;
+3. items are ranked inside their bucket and shifted by the broadcast offset.
+
+Because the buckets are logarithmic, a bucket holds about ``ln 2 /
+LOG_STEPS`` (one in ~5,900) of the items whose draw is at most twice its own.
+The first ``k`` positions are therefore spread over thousands of small buckets
+however large the table is, and a cut at ``k`` keeps only the buckets whose
+offset is below ``k``: two passes over the items, exact for any size.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, CurationConfig
@@ -20,74 +28,56 @@ from ..functions.text import test_prompt
 
 SHUFFLE_PURPOSE = "shuffle"
 
-# Rows ranked together in one bucket at most (on average), so that a bucket's
-# sort stays a modest task however many items there are.
-ROWS_PER_BUCKET = 1_000_000
+# Buckets per halving of the draw.  Draws lie in [2^-53, 1), so there are at
+# most 53 * LOG_STEPS + 1 buckets.
+LOG_STEPS = 4096
+MAX_BUCKETS = 53 * LOG_STEPS + 1
+
 
+def draw_bucket(u: Column) -> Column:
+    """Bucket of a draw in (0, 1); it never increases as the draw grows."""
+    return F.floor(-F.log2(u) * F.lit(float(LOG_STEPS))).cast("int")
 
-def default_buckets(spark: SparkSession, n_rows: int = 0) -> int:
-    """At least one ranking bucket per shuffle partition, and enough buckets
-    that each holds about ``ROWS_PER_BUCKET`` rows or fewer."""
-    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(partitions, -(-n_rows // ROWS_PER_BUCKET))
 
+def assign_positions(df: DataFrame, u_col: str, id_col: str, keep: int | None = None) -> DataFrame:
+    """Add ``position``, the zero-based rank of ``(u, id)``.
 
-def assign_positions(df: DataFrame, u_col: str, id_col: str, buckets: int,
-                     u_max: float = 1.0) -> DataFrame:
-    """Add ``position``, the zero-based rank of ``(u, id)``; ``u`` lies in (0, u_max]."""
-    b = F.least(F.floor(F.col(u_col) / F.lit(u_max) * buckets), F.lit(buckets - 1)).cast("int")
-    bucketed = df.withColumn("_bucket", b)
+    With ``keep``, only rows of buckets that start before position ``keep``
+    are ranked and returned (every row with a position below ``keep`` is among
+    them).
+    """
+    bucketed = df.withColumn("_bucket", draw_bucket(F.col(u_col)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # sizes has at most `buckets` rows, so one ordered window over it is cheap.
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
+    # sizes has at most MAX_BUCKETS narrow rows, so one ordered window over it is cheap.
+    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(higher), F.lit(0)).alias("_offset"))
+    if keep is not None:
+        offsets = offsets.where(F.col("_offset") < F.lit(keep))
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(u_col, id_col)) - 1
-    return (bucketed.withColumn("_within", within)
-                    .join(F.broadcast(offsets), "_bucket")
-                    .withColumn("position", (F.col("_offset") + F.col("_within")).cast("long"))
-                    .drop("_bucket", "_within", "_offset"))
+    # offsets has at most MAX_BUCKETS rows of two numbers.
+    return (bucketed.join(F.broadcast(offsets), "_bucket")
+                    .withColumn("position", (F.col("_offset") + within).cast("long"))
+                    .drop("_bucket", "_offset"))
 
 
 def _with_shuffle_draw(items: DataFrame, cfg: CurationConfig) -> DataFrame:
     return items.withColumn("_u", uniform(cfg.seed, SHUFFLE_PURPOSE, F.col("item_id")))
 
 
-def seeded_shuffle(items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG,
-                   buckets: int | None = None) -> DataFrame:
+def seeded_shuffle(items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every item with its zero-based ``position`` in the seeded random order."""
-    buckets = buckets or default_buckets(items.sparkSession, items.count())
-    return assign_positions(_with_shuffle_draw(items, cfg), "_u", "item_id", buckets).drop("_u")
-
-
-def _prefix_margin(k: int) -> float:
-    return k + 12.0 * math.sqrt(k) + 60.0
+    return assign_positions(_with_shuffle_draw(items, cfg), "_u", "item_id").drop("_u")
 
 
-def train_test_split(items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG,
-                     buckets: int | None = None) -> DataFrame:
+def train_test_split(items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """The first ``train_size`` shuffled items as 'train', the next ``test_size``
     as 'test'; the rest are dropped. Adds ``split`` and ``position``.
 
-    Only the first ``train_size + test_size`` positions are needed, so items are
-    pre-filtered to those whose draw lies below a bound that leaves a little
-    more than that many (checked exactly, widened if short) before ranking.
+    Only the buckets that hold the first ``train_size + test_size`` positions
+    are ranked, so the work of the cut does not grow with the rest of the table.
     """
     keep = cfg.train_size + cfg.test_size
-    drawn = _with_shuffle_draw(items, cfg)
-    n = drawn.count()
-    u_max = 1.0
-    cand, n_cand = drawn, n
-    if 0 < keep < n:
-        u_max = min(1.0, _prefix_margin(keep) / n)
-        if u_max < 1.0:
-            bounded = drawn.where(F.col("_u") <= F.lit(u_max))
-            n_bounded = bounded.count()
-            if n_bounded >= keep:
-                cand, n_cand = bounded, n_bounded
-            else:
-                u_max = 1.0
-    buckets = buckets or default_buckets(items.sparkSession, n_cand)
-    ranked = assign_positions(cand, "_u", "item_id", buckets, u_max=u_max)
+    ranked = assign_positions(_with_shuffle_draw(items, cfg), "_u", "item_id", keep)
     split = (F.when(F.col("position") < cfg.train_size, F.lit("train"))
               .when(F.col("position") < keep, F.lit("test")))
     return (ranked.withColumn("split", split)

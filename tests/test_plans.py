@@ -60,7 +60,7 @@ def test_balance_never_shuffles_wide_rows(no_aqe):
 def test_split_never_ranks_in_one_partition(no_aqe):
     df = items.curated_items(no_aqe, data_dir("sf0.001"))
     df = df.checkpoint()
-    split = ordering.train_test_split(df, CurationConfig(train_size=40, test_size=10), buckets=4)
+    split = ordering.train_test_split(df, CurationConfig(train_size=40, test_size=10))
     for name, cols, desc in nodes(split):
         assert name != "TakeOrderedAndProject"
         if name == "Exchange" and "SinglePartition" in desc:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricewright.config import CurationConfig
@@ -116,8 +117,8 @@ def test_split_sizes(spark, n, expected):
 
 def test_positions_are_a_permutation_independent_of_partitioning(spark):
     df = items(spark, [(i, 5.0, "Electronics") for i in range(2500)])
-    a = {r.item_id: r.position for r in ordering.seeded_shuffle(df, buckets=7).collect()}
-    b = {r.item_id: r.position for r in ordering.seeded_shuffle(df.repartition(5), buckets=3).collect()}
+    a = {r.item_id: r.position for r in ordering.seeded_shuffle(df).collect()}
+    b = {r.item_id: r.position for r in ordering.seeded_shuffle(df.repartition(5)).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(2500))
     # Sampled items do not crowd the front: the first 500 positions hold a
@@ -145,8 +146,23 @@ def test_head_sample_and_item_at_position(spark):
     assert [r.position for r in ordering.item_at_position(split, 398_000, cfg).collect()] == [0]
 
 
-def test_bucket_count_grows_with_rows(spark):
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert ordering.default_buckets(spark) == partitions
-    assert ordering.default_buckets(spark, 10 * ordering.ROWS_PER_BUCKET) == max(partitions, 10)
-    assert ordering.default_buckets(spark, 10_000 * ordering.ROWS_PER_BUCKET + 1) == 10_001
+def test_draw_buckets_follow_the_draw_order(spark):
+    draws = [2.0 ** -53, 1e-12, 0.1234, 0.25, 0.2500000001, 0.5, 0.75, 1 - 2.0 ** -52]
+    df = spark.createDataFrame([(u,) for u in draws], "u double")
+    got = [r.b for r in df.select(ordering.draw_bucket(F.col("u")).alias("b")).collect()]
+    assert got == sorted(got, reverse=True)
+    assert got[0] == ordering.MAX_BUCKETS - 1 and got[-1] == 0
+
+
+@pytest.mark.parametrize("keep", [None, 1, 37, 300, 5000])
+def test_positions_equal_a_plain_ranking(spark, keep):
+    # Repeated item ids draw the same value, so ties are broken by id alone.
+    rows = [(i, 5.0, "Electronics") for i in range(3000)] + [(7, 5.0, "Toys_and_Games")] * 3
+    df = ordering._with_shuffle_draw(items(spark, rows), CurationConfig())
+    plain = df.withColumn("position", F.row_number().over(Window.orderBy("_u", "item_id")) - 1)
+    want = sorted((r.item_id, r.position) for r in plain.collect()
+                  if keep is None or r.position < keep)
+    ranked = ordering.assign_positions(df, "_u", "item_id", keep)
+    got = sorted((r.item_id, r.position) for r in ranked.collect()
+                 if keep is None or r.position < keep)
+    assert got == want
