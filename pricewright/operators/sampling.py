@@ -128,6 +128,8 @@ def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
              .otherwise(F.lit(float("inf")))
     # One row per capped slot: at most slot_threshold rows reach the driver.
     bounds = {r.slot: r.t for r in capped.select("slot", bound.alias("t")).collect()}
+    if not bounds:
+        return slotted.sparkSession.createDataFrame([], "slot int, cut_key double, cut_id long")
     narrow = slotted.select("slot", "item_id", "sample_key")
     cand = _candidates(narrow, bounds).checkpoint(eager=True)
     # Almost never taken: widen the bound of a short slot and draw it again,
