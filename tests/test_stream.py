@@ -40,3 +40,32 @@ def test_restart_resumes_without_repeats(spark):
     result = spark.read.schema(SINK_SCHEMA).parquet(sink)
     assert 0 < first < result.count()
     assert diff(result, duck(path), items.UNION_CATEGORIES_SQL) == ""
+
+
+def test_stop_between_batches_then_resume(spark):
+    import time
+
+    path = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="pricewright-stream-stop-")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    raw = spark.read.parquet(os.path.join(path, "product_meta.parquet"))
+    for k in range(3):
+        src = os.path.join(work, f"f{k}")
+        raw.where(raw.item_id % 3 == k).coalesce(1).write.parquet(src)
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.link(os.path.join(src, name), os.path.join(incoming, f"part-{k}.parquet"))
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    cats = read_categories(spark, path)
+    # A continuous stream, one file per batch; it is stopped after its first batch.
+    query = start_curation_stream(spark, incoming, cats, sink, ckpt,
+                                  files_per_batch=1, available_now=False)
+    deadline = time.time() + 120
+    while not any(p["batchId"] == 0 for p in query.recentProgress) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    first = spark.read.schema(SINK_SCHEMA).parquet(sink).count()
+    start_curation_stream(spark, incoming, cats, sink, ckpt).awaitTermination()
+    result = spark.read.schema(SINK_SCHEMA).parquet(sink)
+    assert 0 < first < result.count()
+    assert diff(result, duck(path), items.UNION_CATEGORIES_SQL) == ""
