@@ -33,24 +33,39 @@ SINK_SCHEMA = T.StructType([
 ])
 
 
+def exact_glob(path: str) -> str:
+    """A glob pattern that matches exactly ``path``.
+
+    A file stream source needs a folder, or a pattern: given a pattern it
+    lists the files of every matching folder and takes every matching file.
+    Writing the last character as a one-letter class (``x.parque[t]``) makes a
+    table stored as one file and a table stored as a folder of parts both
+    readable as a stream, on any file system.  Paths that already hold
+    pattern characters, or end in an unusual character, are left unchanged.
+    """
+    stripped = path.rstrip("/")
+    if not stripped or any(c in stripped for c in "*?[]{}\\") or not (stripped[-1].isalnum() or stripped[-1] in "._"):
+        return path
+    return f"{stripped[:-1]}[{stripped[-1]}]"
+
+
 def start_curation_stream(spark: SparkSession, raw_path: str, categories: DataFrame, sink_path: str,
                           checkpoint_path: str, tokenizer=None, cfg: CurationConfig = DEFAULT_CONFIG,
-                          files_per_batch: int = 256, available_now: bool = True):
+                          files_per_batch: int = 256, available_now: bool = True,
+                          interval: str = "30 seconds"):
     """Start the streaming curation and return the ``StreamingQuery``.
 
-    ``raw_path`` is a Parquet file or folder of raw rows; new files are picked
-    up oldest first, ``files_per_batch`` at a time.  Curation keeps no state,
+    ``raw_path`` is a Parquet file, or a folder where files of raw rows
+    arrive; new files are picked up oldest first, ``files_per_batch`` at a time.  With ``available_now``
+    the query processes what has arrived and stops; otherwise it keeps running
+    and looks for new files every ``interval``.  Curation keeps no state,
     so a batch's size only trades latency against per-batch overhead; a few
     hundred files give every core of a large cluster work in each batch.
     """
-    if os.path.isdir(raw_path) or raw_path.endswith("/"):
-        folder, glob = raw_path, "*.parquet"
-    else:
-        folder, glob = os.path.dirname(raw_path), os.path.basename(raw_path)
     stream = (spark.readStream.schema(RAW_SCHEMA)
-              .option("pathGlobFilter", glob)
+              .option("pathGlobFilter", "*.parquet")
               .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(folder))
+              .parquet(exact_glob(raw_path)))
     raw = stream.select("item_id", "title", "description", "features", "details", "price",
                         "category", "loaded_at")
     curated = union_categories(raw, categories, tokenizer, cfg)
@@ -58,7 +73,7 @@ def start_curation_stream(spark: SparkSession, raw_path: str, categories: DataFr
               .option("path", sink_path)
               .option("checkpointLocation", checkpoint_path)
               .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -73,7 +88,8 @@ def curate_stream(spark: SparkSession, data_dir: str, tokenizer=None,
     """
     raw_path = table_path(data_dir, "product_meta")
     tok_name = getattr(tokenizer, "path", None) or type(tokenizer).__name__
-    identity = "|".join([os.path.abspath(raw_path), repr(cfg), str(tok_name), __version__])
+    where = raw_path if "://" in raw_path else os.path.abspath(raw_path)
+    identity = "|".join([where, repr(cfg), str(tok_name), __version__])
     key = hashlib.sha1(identity.encode()).hexdigest()[:16]
     base = work_dir or stable_dir(spark, "curate_stream", key)
     sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "checkpoint")

@@ -7,7 +7,7 @@ from compare import diff, duck
 from conftest import data_dir
 from pricewright.plans import items
 from pricewright.sources.tables import read_categories
-from pricewright.streaming.curate_stream import SINK_SCHEMA, start_curation_stream
+from pricewright.streaming.curate_stream import SINK_SCHEMA, exact_glob, start_curation_stream
 
 
 def test_restart_resumes_without_repeats(spark):
@@ -69,3 +69,22 @@ def test_stop_between_batches_then_resume(spark):
     result = spark.read.schema(SINK_SCHEMA).parquet(sink)
     assert 0 < first < result.count()
     assert diff(result, duck(path), items.UNION_CATEGORIES_SQL) == ""
+
+
+def test_exact_glob():
+    assert exact_glob("/d/product_meta.parquet") == "/d/product_meta.parque[t]"
+    assert exact_glob("/d/incoming/") == "/d/incomin[g]"
+    assert exact_glob("/d/*.parquet") == "/d/*.parquet"
+
+
+def test_table_stored_as_a_folder_of_parts(spark):
+    path = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="pricewright-stream-parts-")
+    table = os.path.join(work, "product_meta.parquet")
+    spark.read.parquet(os.path.join(path, "product_meta.parquet")).repartition(3).write.parquet(table)
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    query = start_curation_stream(spark, table, read_categories(spark, path), sink, ckpt, files_per_batch=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    result = spark.read.schema(SINK_SCHEMA).parquet(sink)
+    assert diff(result, duck(path), items.UNION_CATEGORIES_SQL) == ""
