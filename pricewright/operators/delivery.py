@@ -18,6 +18,8 @@ smaller:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,18 @@ def file_decisions(raw: DataFrame, manifest: DataFrame) -> DataFrame:
                          .alias("counted")))
 
 
+def size_in_bytes(text: str) -> int:
+    """A Spark size setting ('10485760b', '64MB', '1g', '-1') in bytes; units are binary."""
+    m = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)b?\s*", str(text).lower())
+    if not m:
+        raise ValueError(f"not a size: {text!r}")
+    return int(m.group(1)) * 1024 ** "_kmgtp".index(m.group(2) or "_")
+
+
 def broadcast_budget(spark) -> int:
-    """How many file ids may be broadcast, from the session's broadcast threshold."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        threshold = int(str(raw).strip().lower().removesuffix("b"))
-    except ValueError:
-        threshold = 10 * 1024 * 1024
+    """How many file ids may be broadcast, from the session's broadcast threshold
+    (none when broadcasting is switched off with -1)."""
+    threshold = size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
     return max(0, threshold // BYTES_PER_BROADCAST_ID)
 
 

@@ -112,3 +112,11 @@ def test_all_files_counted_keeps_all_but_null_files(spark):
     raw = spark.createDataFrame([(1, 5, "a"), (2, None, "b"), (3, 5, "a")], RAW)
     manifest = spark.createDataFrame([(1, 5, _t(1), "complete")], MANIFEST)
     assert sorted(r.item_id for r in rows_of_counted_files(raw, manifest).collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("text, size", [("10485760b", 10485760), ("64MB", 64 << 20), ("1g", 1 << 30),
+                                        ("512k", 512 << 10), ("-1", -1), (" 7 ", 7)])
+def test_size_settings(text, size):
+    from pricewright.operators.delivery import size_in_bytes
+
+    assert size_in_bytes(text) == size
