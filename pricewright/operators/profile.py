@@ -128,7 +128,10 @@ def dataset_statistics(labeled: DataFrame, names: list[str]) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(F.coalesce("category", F.lit("None")), "n")))
          .alias("categories"),
     )
-    listed = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "_order int, dataset string")
+    # The wanted names in order, built in the JVM from literals.
+    listed = spark.range(len(names)).select(
+        F.col("id").cast("int").alias("_order"),
+        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("id").cast("int") + 1).alias("dataset"))
     empty_map = F.create_map().cast(T.MapType(T.StringType(), T.LongType()))
     return (listed.join(per_set, "dataset", "left")
                   .select("dataset",

@@ -92,21 +92,21 @@ def _candidate_bound(cfg: CurationConfig) -> float:
     return cap + 12.0 * math.sqrt(cap) + 60.0
 
 
-def _candidates(narrow: DataFrame, bounds: dict[int, float]) -> DataFrame:
-    """Narrow rows of the slots in ``bounds`` whose key is at most the slot's bound."""
-    spark = narrow.sparkSession
-    frame = spark.createDataFrame([(int(k), float(v)) for k, v in bounds.items()], "slot int, t double")
-    # frame has one row per capped slot, at most slot_threshold rows.
-    return (narrow.join(F.broadcast(frame), "slot")
+def _candidates(narrow: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Narrow rows of the slots in ``bounds`` whose key is at most the slot's bound ``t``."""
+    # bounds has one row per capped slot, at most slot_threshold rows.
+    return (narrow.join(F.broadcast(bounds), "slot")
                   .where(F.col("sample_key") <= F.col("t"))
                   .select("slot", "item_id", "sample_key"))
 
 
-def _short_slots(cand: DataFrame, bounds: dict[int, float], cap: int) -> list[int]:
+def _short_slots(cand: DataFrame, bounds: DataFrame, cap: int) -> list[int]:
     """The slots of ``bounds`` with fewer than ``cap`` candidates."""
-    # One row per capped slot.
-    counts = {r.slot: r.n for r in cand.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return sorted(s for s in bounds if counts.get(s, 0) < cap)
+    counts = cand.groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
+    short = (bounds.join(counts, "slot", "left")
+                   .where(F.coalesce(F.col("n"), F.lit(0)) < cap))
+    # One row per short slot, at most slot_threshold rows.
+    return sorted(r.slot for r in short.select("slot").collect())
 
 
 # A slot short of candidates has its bound multiplied by this until it has
@@ -126,10 +126,13 @@ def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     bound = F.when(F.col("w_sum") > F.col("w_max") * mu,
                    F.lit(mu) / (F.col("w_sum") - F.col("w_max") * mu)) \
              .otherwise(F.lit(float("inf")))
-    # One row per capped slot: at most slot_threshold rows reach the driver.
-    bounds = {r.slot: r.t for r in capped.select("slot", bound.alias("t")).collect()}
-    if not bounds:
-        return slotted.sparkSession.createDataFrame([], "slot int, cut_key double, cut_id long")
+    # Read several times below; one row per capped slot.
+    bounds = capped.select("slot", bound.alias("t")).checkpoint(eager=True)
+    none = (bounds.select("slot", F.lit(None).cast("double").alias("cut_key"),
+                          F.lit(None).cast("long").alias("cut_id"))
+                  .where(F.lit(False)))
+    if bounds.isEmpty():
+        return none
     narrow = slotted.select("slot", "item_id", "sample_key")
     cand = _candidates(narrow, bounds).checkpoint(eager=True)
     # Almost never taken: widen the bound of a short slot and draw it again,
@@ -138,8 +141,9 @@ def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     rounds = 0
     while short:
         rounds += 1
-        wider = {s: bounds[s] * WIDEN_FACTOR ** rounds if rounds < WIDEN_ROUNDS else float("inf")
-                 for s in short}
+        factor = F.lit(WIDEN_FACTOR ** rounds) if rounds < WIDEN_ROUNDS else None
+        wider = bounds.where(F.col("slot").isin(short)).select(
+            "slot", (F.col("t") * factor if factor is not None else F.lit(float("inf"))).alias("t"))
         refill = _candidates(narrow, wider)
         cand = (cand.where(~F.col("slot").isin(short)).unionByName(refill)
                     .checkpoint(eager=True))
