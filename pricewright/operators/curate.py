@@ -40,8 +40,11 @@ def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_
         F.lit(False))
     prompt = F.when(F.col("include"), training_prompt(F.col("_enc.head"), F.col("price"), cfg))
     staged = (staged.select(*base, "_enc", include.alias("include"))
-                    .select(*base, "include", prompt.alias("prompt")))
-    token_count = F.when(F.col("include"), tokenizer.count(F.col("prompt"))).otherwise(F.lit(0))
+                    .select(*base, "_enc", "include", prompt.alias("prompt")))
+    n_head = F.least(F.col("_enc.n_tokens"), F.lit(cfg.max_tokens))
+    answer = F.concat(F.lit(cfg.prefix), answer_digits(F.col("price")), F.lit(".00"))
+    prompt_tokens = tokenizer.prompt_count(F.col("prompt"), F.col("_enc.head"), n_head, cfg.question, answer)
+    token_count = F.when(F.col("include"), prompt_tokens).otherwise(F.lit(0))
     return staged.select("item_id", "title", "price", "category",
                          token_count.cast("int").alias("token_count"),
                          "details", "prompt", "include")

@@ -27,6 +27,7 @@ Interface (all return Columns):
 from __future__ import annotations
 
 import os
+import re
 from typing import Iterator
 
 import pandas as pd
@@ -68,6 +69,23 @@ class PieceTokenizer:
     def count(self, text: Column) -> Column:
         return F.size(self.pieces(text))
 
+    def prompt_count(self, prompt: Column, head: Column, n_head: Column, question: str,
+                     answer: Column) -> Column:
+        """Tokens of ``prompt`` = question, blank line, ``head``, blank line, ``answer``,
+        where ``head`` is the decode of the first ``n_head`` tokens of a text.
+
+        Pieces never cross a space or newline, and the blank lines separate the
+        parts, so the prompt's pieces are the question's, the head's and the
+        answer's, except that a head ending in spaces or newlines (its last
+        piece is then all white space) gives that run to the answer's first
+        piece.  This avoids cutting the whole prompt into pieces again.
+        """
+        if not question or question[-1] in " \n":
+            return self.count(prompt)
+        fixed = len(re.findall(self.pattern, question))
+        trailing = F.substring(head, -1, 1).isin(" ", "\n").cast("int")
+        return F.lit(fixed) + n_head - trailing + self.count(answer)
+
     def tail(self, text: Column, k: int = 10) -> Column:
         tok = self.pieces(text)
         n = F.size(tok)
@@ -181,6 +199,12 @@ class SubwordTokenizer:
     def count(self, text: Column) -> Column:
         return F.pandas_udf(self._count, T.IntegerType())(text)
 
+    def prompt_count(self, prompt: Column, head: Column, n_head: Column, question: str,
+                     answer: Column) -> Column:
+        """Tokens of the finished prompt; subword merges can cross the parts, so
+        the prompt is encoded whole."""
+        return self.count(prompt)
+
     def tail(self, text: Column, k: int = 10) -> Column:
         body = self._tail
 

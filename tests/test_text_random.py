@@ -144,3 +144,22 @@ def test_piece_tokenizer_equals_python_regex(texts):
         assert "".join(pieces) == s
         assert (r.h.n_tokens, r.h.head) == (len(pieces), "".join(pieces[:3])), s
         assert [p.piece for p in r.t.pieces] == list(reversed(pieces[-2:])), s
+
+
+def test_prompt_count_equals_counting_the_prompt(spark):
+    from pricewright.config import DEFAULT_CONFIG as cfg
+    from pricewright.functions.prices import answer_digits
+    from pricewright.operators.tokens import PieceTokenizer
+
+    rng = random.Random(11)
+    heads = _random_texts(rng, PIECES + ["\n", "\n\n", " \n ", "abcdefghij"], 2000, 30)
+    prices = [0.5, 2.5, 12.99, 999.49, 1e6, 123456789.0]
+    rows = [(i, h, prices[i % len(prices)]) for i, h in enumerate(heads) if h]
+    df = spark.createDataFrame(rows, "i int, head string, price double")
+    tok = PieceTokenizer()
+    prompt = T.training_prompt(F.col("head"), F.col("price"), cfg)
+    answer = F.concat(F.lit(cfg.prefix), answer_digits(F.col("price")), F.lit(".00"))
+    fast = tok.prompt_count(prompt, F.col("head"), tok.count(F.col("head")), cfg.question, answer)
+    wrong = df.select("head", fast.alias("fast"), tok.count(prompt).alias("slow")) \
+              .where(F.col("fast") != F.col("slow")).collect()
+    assert not wrong, wrong[:3]
