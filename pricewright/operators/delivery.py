@@ -68,6 +68,8 @@ def rows_of_counted_files(raw: DataFrame, manifest: DataFrame, max_broadcast_ids
 
     ``max_broadcast_ids`` bounds the number of file ids shipped to every
     executor; by default it follows ``spark.sql.autoBroadcastJoinThreshold``.
+    ``raw`` is read twice (its file ids, then its rows), so it must not change
+    in between: a table, not a folder that files are still landing in.
     """
     spark = raw.sparkSession
     budget = broadcast_budget(spark) if max_broadcast_ids is None else max_broadcast_ids
