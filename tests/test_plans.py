@@ -80,3 +80,15 @@ def test_price_is_parsed_once_per_row(no_aqe):
     parses = [n for n, _, d in nodes(df) if "regexp_replace(price" in d and n in ("Filter", "Project")]
     # One projection parses the price; no filter repeats the parse per condition.
     assert parses == ["Project"]
+
+
+def test_shuffle_and_split_run_no_job_until_used(spark):
+    df = spark.range(500).select(F.col("id").alias("item_id"), F.lit(5.0).alias("price"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-only", "building plans")
+    try:
+        ordering.seeded_shuffle(df)
+        ordering.train_test_split(df, CurationConfig(train_size=40, test_size=10))
+        assert list(tracker.getJobIdsForGroup("plan-only")) == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
