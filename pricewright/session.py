@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +49,15 @@ def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
     for state that must outlive a stop, such as stream progress."""
     root = checkpoint_root(spark)
     return os.path.join(root, "pricewright", purpose, key)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once under the checkpoint root and read it back.
+
+    The rows then survive lost executors, later steps read only the columns they
+    use, and the schema is kept for empty tables too.  The folder is new for each
+    call and stays until the owner of the checkpoint root clears it.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
