@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .embeddings import group_vectors
 from .host_rules import judge_documents
 from .mixing import mix
+from .near_duplicates import group_documents
 from .packing import pack
+from .quality_network import score_texts, train_network
 from .urls import judge_urls
 
 
@@ -49,3 +52,27 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures, rule failures and the verdict for every document and its source."""
     return judge_documents(_table(spark, data_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates: five-word shingles, similarity 0.75."""
+    return group_documents(_table(spark, data_dir, "documents"))
+
+
+def group_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of links and its group at cosine 0.98."""
+    return group_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, by the checksum of the id, that no model learns labels from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and prediction, from a network trained on the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    return score_texts(docs, train_network(docs, labels)).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
