@@ -1,7 +1,67 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes a session, the documents its predecessor kept and the folder of the tables,
+and returns the documents that it keeps, with the same columns; the last one returns the packed
+pieces.  Every stage's result is written before the next one starts, so a lost executor or a
+restart costs one stage at most.
+"""
 
+from __future__ import annotations
 
-def run(spark, data_dir):
-    raise NotImplementedError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.llm.mixing import mixed_documents
+from pricewright.llm.near_duplicates import group_documents
+from pricewright.llm.packing import pack
+from pricewright.llm.quality_network import score_texts, train_network
+from pricewright.llm.queries import is_held_out, vocabulary_file
+from pricewright.llm.surrogates import replace_personal_data
+from pricewright.session import stored
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the quality network rejects."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+    row = F.struct(*docs.columns).alias("row")
+    scored = score_texts(docs.select(row, F.col("text")), train_network(docs, labels))
+    return scored.where("score >= 0.3").select("row.*")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    groups = group_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Put surrogates in the place of personal data and secrets."""
+    hidden = replace_personal_data(docs, "corpus")
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that every source has its share of words."""
+    return mixed_documents(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut and pack the mix into sequences of 1,024 tokens."""
+    return pack(docs, vocabulary_file()).drop("input_ids")
+
+
+STAGES = [
+    ("quality classifier", keep_good_texts),
+    ("near-duplicates", drop_near_duplicates),
+    ("personal data", hide_personal_data),
+    ("source mixing", mix_sources),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages on the documents of a data folder."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, data_dir)

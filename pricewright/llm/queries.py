@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from .embeddings import group_vectors
 from .host_rules import judge_documents
+from .licences import find_licences
 from .mixing import mix
 from .near_duplicates import group_documents
 from .packing import pack
 from .quality_network import score_texts, train_network
+from .surrogates import replace_personal_data
 from .urls import judge_urls
 
 
@@ -76,3 +78,13 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, train_network(docs, labels)).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by surrogates."""
+    return replace_personal_data(_table(spark, data_dir, "documents"), "corpus")
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that holds a licence notice, with its family."""
+    return find_licences(_table(spark, data_dir, "documents"))

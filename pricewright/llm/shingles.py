@@ -28,6 +28,11 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, in order.  Words are runs of characters other than ASCII
     white space, with A-Z lower-cased."""
+    return place_words(text)[0]
+
+
+def place_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and where it starts in the text's UTF-8 bytes."""
     global _powers, _inverses
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
     n = len(raw)
@@ -39,10 +44,10 @@ def word_hashes(text: str) -> np.ndarray:
     if n and not space[0]:
         first = np.concatenate([[0], first])
     if not len(first):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), first
     # Byte i of the text counts ODD ** i times; divided by ODD ** start, a word's sum is its own.
     sums = np.add.reduceat(_BYTES[raw] * _powers[:n], first)
-    return mix(sums * _inverses[first])
+    return mix(sums * _inverses[first]), first
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
