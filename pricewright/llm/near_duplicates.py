@@ -5,7 +5,9 @@ of many cells, and a cell holds the XOR of its shingles.  Two sketches differ in
 many cells as the sets differ in shingles.  Sets similar enough differ in few shingles, so
 among the cells of a document, taken in one fixed order, the first few must hold one that
 the other document has too (the pigeonhole principle).  Joining on those cells, separately for
-each band of sizes, misses no similar pair; the whole sets then confirm each link.
+each band of sizes, misses no similar pair.  Of the pairs found, those whose sketches of
+parity bits differ in more bits than the sets may differ in shingles are dropped, and the
+whole sets confirm the rest.
 
 Cells are taken rarest first, by a count over all documents, so passages that many documents
 share do not bring these documents together.
@@ -25,8 +27,8 @@ from .shingles import mix, shingle_set
 #: Size bands start at 1, 4, 16, ...; a set near the upper edge also joins the next band.  A
 #: sketch has at least 64 cells for each shingle of the largest set of its band.
 BAND = 4
-#: Shingle counts are kept in so many hashed cells, 1 MB for each task.
-COUNTERS = 1 << 17
+#: Shingle counts are kept in so many hashed counters, 4 MB for each task.
+COUNTERS = 1 << 22
 
 
 def pack_set(shingles: np.ndarray) -> bytes:
@@ -40,49 +42,69 @@ def unpack_set(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def draw_parities(shingles: np.ndarray) -> bytes:
+    """One bit for each of 2 ** k >= len(shingles) cells (64 at least): whether it holds an odd
+    number of shingles.  Folding the halves onto each other gives the sketch with k - 1."""
+    bits = 1 << max(6, int(len(shingles) - 1).bit_length())
+    cells = (mix(shingles) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=bits) & 1).tobytes()
+
+
+def count_differences(left: bytes, right: bytes) -> int:
+    """In how many bits two parity sketches differ, at the length of the shorter one."""
+    x, y = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def build_sets(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (hash of the set; null without words) and shingles.
+    """doc_id, n_shingles, set_id (hash of the set; null without words), shingles and parities.
 
-    A task keeps the shingles of a set only where it meets it first: copies add nothing.
+    A task keeps the contents of a set only where it meets it first: copies add nothing.
     """
     def build(batches):
         seen = set()
         for batch in batches:
-            sizes, ids, packed = [], [], []
+            sizes, ids, packed, parities = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py() or "", n)
                 sizes.append(len(shingles))
                 key = int(mix(np.bitwise_xor.reduce(mix(shingles), keepdims=True)).view(np.int64)[0]) \
                     if len(shingles) else None
                 ids.append(key)
-                packed.append(None if key is None or key in seen else pack_set(shingles))
+                known = key is None or key in seen
+                packed.append(None if known else pack_set(shingles))
+                parities.append(None if known else draw_parities(shingles))
                 seen.add(key)
             yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                                   pa.array(packed, pa.binary())], ["doc_id", "n_shingles", "set_id", "shingles"])
+                                   pa.array(packed, pa.binary()), pa.array(parities, pa.binary())],
+                                  ["doc_id", "n_shingles", "set_id", "shingles", "parities"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        build, "doc_id long, n_shingles long, set_id long, shingles binary")
+        build, "doc_id long, n_shingles long, set_id long, shingles binary, parities binary")
 
 
 def count_shingles(sets: DataFrame) -> np.ndarray:
-    """How often shingles occur in distinct sets, in ``COUNTERS`` hashed cells."""
+    """How often shingles occur in distinct sets, in ``COUNTERS`` hashed counters.  A task
+    counts to 255 at most: the order of cells needs to know what is common, not how common."""
     def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            shingles = unpack_set(b"".join(packed.as_py() for packed in batch["shingles"]))
-            total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
+            for packed in batch["shingles"]:
+                np.add.at(total, (unpack_set(packed.as_py()) % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
+        yield pa.record_batch([pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())], ["counts"])
 
     def add(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for packed in batch.column(0):
-                total += np.frombuffer(packed.as_py(), np.int64)
+                held = packed.as_py()
+                total += np.frombuffer(held, np.uint8 if len(held) == COUNTERS else np.uint32)
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     partial = sets.select("shingles").where("shingles is not null").mapInArrow(count, "counts binary")
-    summed = partial.repartition(8).mapInArrow(add, "counts binary").collect()
-    return sum((np.frombuffer(row.counts, np.int64) for row in summed), np.zeros(COUNTERS, np.int64))
+    summed = partial.repartition(8).mapInArrow(add, "counts binary").repartition(1).mapInArrow(add, "counts binary")
+    return np.frombuffer(summed.collect()[0].counts, np.uint32)
 
 
 def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
@@ -112,7 +134,7 @@ def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> n
 
 
 def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
-    """(cell, set_id, low) for all join keys that two or more sets have; ``low`` is the
+    """(cell, set_id, size, low) for all join keys that two or more sets have; ``low`` is the
     smallest set id with that key."""
     counts = sets.sparkSession.sparkContext.broadcast(count_shingles(sets))
 
@@ -120,33 +142,46 @@ def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             keys = [first_cells(unpack_set(packed.as_py()), counts.value, threshold) for packed in batch["shingles"]]
             if keys:
-                ids = np.repeat(batch["set_id"].to_numpy(), [len(k) for k in keys])
-                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids)], ["cell", "set_id"])
+                ids, sizes = [np.repeat(batch[c].to_numpy(), [len(k) for k in keys]) for c in ("set_id", "n_shingles")]
+                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids), pa.array(sizes)],
+                                      ["cell", "set_id", "size"])
 
-    keys = sets.where("shingles is not null").select("set_id", "shingles").mapInArrow(emit, "cell long, set_id long")
+    keys = sets.where("shingles is not null").select("set_id", "n_shingles", "shingles").mapInArrow(
+        emit, "cell long, set_id long, size long")
     same = Window.partitionBy("cell")
     return stored(keys.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
-                  .where("low < high").select("cell", "set_id", "low"), "shared-cells")
+                  .where("low < high").select("cell", "set_id", "size", "low"), "shared-cells")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough, by their whole contents."""
-    own = sets.where("shingles is not null").select("set_id", "shingles")
+def _compare(pairs: DataFrame, sets: DataFrame, column: str, test, purpose: str) -> DataFrame:
+    """The pairs (a, b) for which ``test(left size, right size, left, right)`` holds, with the
+    sets' contents in ``column``.  Only sets that occur in a pair are moved."""
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    own = stored(own.join(needed, "set_id").dropDuplicates(["set_id"]), "compared-sets")
-    both = (pairs.join(own.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(own.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
+    own = stored(sets.where(F.col(column).isNotNull()).select("set_id", "n_shingles", column)
+                 .join(needed, "set_id").dropDuplicates(["set_id"]), "compared-sets")
+    left, right = [own.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"{x}_size"),
+                              F.col(column).alias(f"{x}_held")) for x in "ab"]
 
     def compare(batches):
         for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"]):
-                x, y = unpack_set(left.as_py()), unpack_set(right.as_py())
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(common >= threshold * (len(x) + len(y) - common) - 1e-9)
+            keep = [test(*(v.as_py() for v in row)) for row in zip(*(batch[c] for c in ("a_size", "b_size", "a_held", "b_held")))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "similar-sets")
+    return stored(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), purpose)
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough, by their whole contents."""
+    def may_be_similar(a: int, b: int, left: bytes, right: bytes) -> bool:
+        most = (a + b) * (1 - threshold) / (1 + threshold) + 1e-6
+        return abs(a - b) <= most and count_differences(left, right) <= most
+
+    def is_similar(a: int, b: int, left: bytes, right: bytes) -> bool:
+        common = len(np.intersect1d(unpack_set(left), unpack_set(right), assume_unique=True))
+        return common >= threshold * (a + b - common) - 1e-9
+
+    likely = _compare(pairs, sets, "parities", may_be_similar, "likely-links")
+    return _compare(likely, sets, "shingles", is_similar, "similar-sets")
 
 
 def group_documents(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -170,14 +205,17 @@ def group_documents(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
 
     # Cells that still hold sets of different groups: compare these across groups.
     grouped = (cells.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("cell", "set_id", F.coalesce("component", "set_id").alias("group")))
+               .select("cell", "set_id", "size", F.coalesce("component", "set_id").alias("group")))
     same = Window.partitionBy("cell")
     mixed = stored(grouped.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same))
-                   .where("low < high").select("cell", "set_id", "group"), "mixed-cells")
-    left, right = [mixed.select("cell", F.col("set_id").alias(x), F.col("group").alias(f"{x}_group")) for x in "ab"]
+                   .where("low < high").select("cell", "set_id", "size", "group"), "mixed-cells")
+    left, right = [mixed.select("cell", F.col("set_id").alias(x), F.col("group").alias(f"{x}_group"), F.col("size").alias(f"{x}_size"))
+                   for x in "ab"]
     across = (left.join(right, "cell").where("a_group < b_group")
+              .where(F.least("a_size", "b_size") >= threshold * F.greatest("a_size", "b_size") - 1e-6)
               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
               .join(star, ["a", "b"], "left_anti"))
+    across = stored(across, "candidate-links")
     links = links.unionByName(confirm(across, sets, threshold))
     groups = connect(links)
 
