@@ -15,6 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,18 +72,31 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, size: int, end_id: int) ->
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
     def cut(batches):
+        rows, held = [], 0
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = np.append(encode(text or "", vocabulary.value), end_id).astype("<u4")
-                ends = range((len(ids) - 1) % size + 1, len(ids) + 1, size)
-                for piece, end in enumerate(ends):
-                    start = max(0, end - size) if piece else 0
-                    own = ids[start:end]
-                    rows.append((doc_id, piece, start, len(own), own.view("<i4"), zlib.crc32(own.tobytes())))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "input_ids", "ids_crc32"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = np.append(encode(text.as_py() or "", vocabulary.value), end_id).astype("<u4")
+                first = (len(ids) - 1) % size + 1
+                for piece, start in enumerate([0, *range(first, len(ids), size)]):
+                    own = ids[start:start + size if piece else first]
+                    rows.append((doc_id.as_py(), piece, start, len(own), own.view("<i4"), zlib.crc32(own.tobytes())))
+                held += len(ids)
+                if held > 1 << 20:  # small batches keep the workers small
+                    yield pack_rows(rows)
+                    rows, held = [], 0
+        if rows:
+            yield pack_rows(rows)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+
+
+def pack_rows(rows: list[tuple]) -> pa.RecordBatch:
+    doc_id, piece, start, length, ids, checksum = zip(*rows)
+    ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+    return pa.record_batch([pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                            pa.array(length, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                            pa.array(checksum, pa.int64())],
+                           ["doc_id", "piece", "start", "length", "input_ids", "ids_crc32"])
 
 
 def pack(docs: DataFrame, vocabulary_file: str, size: int = 1024, end_id: int = 2) -> DataFrame:
