@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .batches import small_batches, stored_in_batches
 from .components import connect
 from .shingles import mix, shingle_set
 
@@ -104,7 +105,8 @@ def count_shingles(sets: DataFrame) -> np.ndarray:
 
     partial = sets.select("shingles").where("shingles is not null").mapInArrow(count, "counts binary")
     summed = partial.repartition(8).mapInArrow(add, "counts binary").repartition(1).mapInArrow(add, "counts binary")
-    return np.frombuffer(summed.collect()[0].counts, np.uint32)
+    with small_batches(sets.sparkSession):
+        return np.frombuffer(summed.collect()[0].counts, np.uint32)
 
 
 def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
@@ -149,7 +151,7 @@ def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
     keys = sets.where("shingles is not null").select("set_id", "n_shingles", "shingles").mapInArrow(
         emit, "cell long, set_id long, size long")
     same = Window.partitionBy("cell")
-    return stored(keys.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
+    return stored_in_batches(keys.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
                   .where("low < high").select("cell", "set_id", "size", "low"), "shared-cells")
 
 
@@ -167,7 +169,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, column: str, test, purpose: str)
             keep = [test(*(v.as_py() for v in row)) for row in zip(*(batch[c] for c in ("a_size", "b_size", "a_held", "b_held")))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), purpose)
+    return stored_in_batches(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), purpose)
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -196,7 +198,7 @@ def group_documents(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
     than n words is one shingle.  Documents without words, or with a null text, link with
     nothing.  Repeated rows are copies; other columns are ignored.
     """
-    sets = stored(build_sets(docs, n), "shingle-sets")
+    sets = stored_in_batches(build_sets(docs, n), "shingle-sets")
     cells = share_cells(sets, threshold)
     star = stored(cells.where("set_id != low").select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct(),
                   "candidate-links")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .batches import stored_in_batches
 from .ranks import count_parts, number_rows, with_part
 from .tokens import encode, read_vocabulary
 
@@ -111,7 +112,7 @@ def pack(docs: DataFrame, vocabulary_file: str, size: int = 1024, end_id: int =
     A null text counts as empty and still gives one piece of one token.  Null or repeated
     ids are packed like any other row; other columns are ignored.  No documents give no rows.
     """
-    pieces = stored(cut_pieces(docs, vocabulary_file, size, end_id), "pieces")
+    pieces = stored_in_batches(cut_pieces(docs, vocabulary_file, size, end_id), "pieces")
     keyed = with_part(pieces, ["doc_id", "piece"])
     parts = stored(count_parts(keyed, ["length"]), "piece-counts")
     lengths = {r.length: r.n for r in parts.groupBy("length").agg(F.sum("count_").alias("n")).collect()}
