@@ -26,18 +26,6 @@ REMOVAL_PHRASES = (
     "Product ",
 )
 
-# Source categories of the catalogue, in their listed order.
-DEFAULT_CATEGORIES = (
-    "Automotive",
-    "Electronics",
-    "Office_Products",
-    "Tools_and_Home_Improvement",
-    "Cell_Phones_and_Accessories",
-    "Toys_and_Games",
-    "Appliances",
-    "Musical_Instruments",
-)
-
 # Prompt template pieces.
 PRICE_QUESTION = "How much does this cost to the nearest dollar?"
 PRICE_PREFIX = "Price is $"

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 # VT, FF and CR.  U+001C-U+001F are white space to str.isspace but are not
 # stripped by float(), so they make a price unparsable.
 PAD = "[\\t\\n\\x0B\\f\\r ]"
-_TRIM = f"^{PAD}+|{PAD}+$"
+_TRIM = f"^{PAD}+|{PAD}+\\z"
 # Decimal float literal with ASCII digits only: '12', '12.', '.5', '-1e2'.
-NUMERIC_PRICE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_PRICE = "^[+-]?(nan|inf|infinity)$"
+NUMERIC_PRICE = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+SPECIAL_PRICE = "[+-]?(nan|inf|infinity)"
 
 
 def parse_price(raw: Column) -> Column:
@@ -24,8 +24,9 @@ def parse_price(raw: Column) -> Column:
     """
     s = F.regexp_replace(raw, _TRIM, "")
     low = F.lower(s)
-    numeric = s.rlike(NUMERIC_PRICE)
-    special = low.rlike(SPECIAL_PRICE)
+    # \z is the very end; $ would also match before a final line separator.
+    numeric = s.rlike(f"^{NUMERIC_PRICE}\\z")
+    special = low.rlike(f"^{SPECIAL_PRICE}\\z")
     return (
         F.when(numeric, s.try_cast("double"))
         .when(special & low.contains("nan"), F.lit(float("nan")))
@@ -52,7 +53,8 @@ def round_half_even(price: Column) -> Column:
 def answer_digits(price: Column) -> Column:
     """Rounded price as plain decimal digits, for the answer of a prompt.
 
-    Uses a wide decimal so prices far above the loader's range still print
-    as integers; a value too large for 38 digits gives null.
+    Halves go to the even dollar.  Every finite price prints in full, however
+    large; NaN and infinities give null.
     """
-    return F.bround(price, 0).try_cast("decimal(38,0)").cast("string")
+    finite = ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
+    return F.when(finite, F.call_function("format_number", price, F.lit("0")))

@@ -23,6 +23,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 # Bytes one broadcast file id costs in a hashed relation, used to turn the
 # session's broadcast threshold into a number of ids.
 BYTES_PER_BROADCAST_ID = 64
@@ -74,7 +76,7 @@ def rows_of_counted_files(raw: DataFrame, manifest: DataFrame, max_broadcast_ids
     spark = raw.sparkSession
     budget = broadcast_budget(spark) if max_broadcast_ids is None else max_broadcast_ids
     # The decisions are small (one row per file) and read up to three times.
-    decisions = file_decisions(raw, manifest).checkpoint(eager=True)
+    decisions = stored(file_decisions(raw, manifest), "file-decisions")
     sizes = decisions.agg(F.count_if("counted").alias("good"),
                           F.count_if(~F.col("counted")).alias("bad")).first()
     good, bad = int(sizes["good"] or 0), int(sizes["bad"] or 0)

@@ -96,10 +96,7 @@ def category_share(items: DataFrame) -> DataFrame:
     counts = category_counts(items)
     share = F.col("n") / F.sum("n").over(_whole())
     return (counts.withColumn("share", share)
-                  .withColumn("pct", F.bround(F.col("share") * 100, 0).cast("int")))
-
-
-STAT_FIELDS = ["count", "price_avg", "price_max", "price_min", "token_avg", "token_max", "categories"]
+                  .withColumn("pct", F.bround(100 * F.col("n") / F.sum("n").over(_whole()), 0).cast("int")))
 
 
 def dataset_statistics(labeled: DataFrame, names: list[str]) -> DataFrame:

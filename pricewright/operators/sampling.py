@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..functions.draws import exponential_key, uniform
 from ..functions.prices import round_half_even
+from ..session import ensure_checkpoint_dir
 
 BALANCE_PURPOSE = "balance"
 
@@ -110,13 +111,13 @@ def _short_slots(cand: DataFrame, bounds: DataFrame, cap: int) -> list[int]:
 
 
 # A slot short of candidates has its bound multiplied by this until it has
-# enough; after WIDEN_ROUNDS rounds the bound is dropped altogether.
+# enough; it is widened until the slot has its cap, whatever that takes.
 WIDEN_FACTOR = 16.0
-WIDEN_ROUNDS = 8
 
 
 def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     """For every capped slot, the (key, item_id) of its cap-th smallest key."""
+    ensure_checkpoint_dir(slotted.sparkSession)
     cap = cfg.max_per_slot
     mu = _candidate_bound(cfg)
     stats = _slot_stats(slotted.where(F.col("slot") < cfg.slot_threshold), cfg)
@@ -141,9 +142,9 @@ def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     rounds = 0
     while short:
         rounds += 1
-        factor = F.lit(WIDEN_FACTOR ** rounds) if rounds < WIDEN_ROUNDS else None
+        factor = F.lit(float(WIDEN_FACTOR) ** rounds)
         wider = bounds.where(F.col("slot").isin(short)).select(
-            "slot", (F.col("t") * factor if factor is not None else F.lit(float("inf"))).alias("t"))
+            "slot", (F.col("t") * factor).alias("t"))
         refill = _candidates(narrow, wider)
         cand = (cand.where(~F.col("slot").isin(short)).unionByName(refill)
                     .checkpoint(eager=True))

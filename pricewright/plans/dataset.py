@@ -1,8 +1,8 @@
 """Jobs that balance, shuffle, split, export and summarise the curated set.
 
-The curated set is materialised once per job (a checkpoint under the
-cluster's checkpoint folder), because balancing and splitting read it
-several times.
+The curated set is stored once per job (as Parquet under the cluster's
+checkpoint folder), because balancing and splitting read it several times and
+each time need few of its columns.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..operators import ordering, profile, sampling
 from ..operators.curate import listed_rows
-from ..session import ensure_checkpoint_dir, scratch_dir
+from ..session import ensure_checkpoint_dir, scratch_dir, stored
+from ..sources.sinks import export_frame
 from ..sources.sinks import export_text_price as write_export
 from ..sources.sinks import write_items as write_item_table
 from ..sources.tables import read_categories, read_raw
@@ -25,8 +26,7 @@ from .items import curated_items, tail_rows
 
 def materialized_items(spark: SparkSession, data_dir: str, tokenizer=None,
                        cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return curated_items(spark, data_dir, tokenizer, cfg).checkpoint(eager=True)
+    return stored(curated_items(spark, data_dir, tokenizer, cfg), "curated-items")
 
 
 def balanced_items(spark: SparkSession, data_dir: str, tokenizer=None,
@@ -121,16 +121,19 @@ def write_items(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the split items with all fields (overwriting) and read the table back."""
     target = out_dir or os.path.join(scratch_dir(spark, "write_items"), "items")
-    write_item_table(_item_table(split_items(spark, data_dir, cfg=cfg)), target)
-    return spark.read.parquet(target).select(*ITEM_TABLE_COLUMNS)
+    table = _item_table(split_items(spark, data_dir, cfg=cfg))
+    write_item_table(table, target)
+    return spark.read.schema(table.schema).parquet(target).select(*ITEM_TABLE_COLUMNS)
 
 
 def export_text_price(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the (text, price) export, one folder per split, and read it back."""
     target = out_dir or os.path.join(scratch_dir(spark, "export"), "export")
-    write_export(split_items(spark, data_dir, cfg=cfg), target, cfg)
-    return spark.read.parquet(target).select("item_id", "split", "text", "price")
+    split = split_items(spark, data_dir, cfg=cfg)
+    write_export(split, target, cfg)
+    return (spark.read.schema(export_frame(split, cfg).schema).parquet(target)
+            .select("item_id", "split", "text", "price"))
 
 
 def build_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer=None,
@@ -146,17 +149,19 @@ def build_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or scratch_dir(spark, "build_dataset")
     curated_path = os.path.join(out, "curated")
-    curated_items(spark, data_dir, tokenizer, cfg).write.mode("overwrite").parquet(curated_path)
-    curated = spark.read.parquet(curated_path)
+    fresh = curated_items(spark, data_dir, tokenizer, cfg)
+    fresh.write.mode("overwrite").parquet(curated_path)
+    curated = spark.read.schema(fresh.schema).parquet(curated_path)
     ensure_checkpoint_dir(spark)
     balanced = sampling.balance(curated, cfg)
     split = ordering.train_test_split(balanced, cfg)
     items_path = os.path.join(out, "items")
     write_item_table(_item_table(split), items_path)
-    written = spark.read.parquet(items_path)
+    written = spark.read.schema(_item_table(split).schema).parquet(items_path)
     export_path = os.path.join(out, "export")
     write_export(written, export_path, cfg, keep_position=True)
-    return spark.read.parquet(export_path).select("item_id", "split", "position", "text", "price")
+    schema = export_frame(written, cfg, keep_position=True).schema
+    return spark.read.schema(schema).parquet(export_path).select("item_id", "split", "position", "text", "price")
 
 
 def _labeled_sets(spark: SparkSession, data_dir: str, cfg: CurationConfig):

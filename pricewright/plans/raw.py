@@ -53,7 +53,7 @@ def record_preview(spark: SparkSession, data_dir: str, category: str = "Applianc
     raw = read_raw(spark, data_dir, ["item_id", "category", "title", "price", "features"])
     return (raw.where(F.col("category") == F.lit(category))
                .orderBy("item_id").limit(n)
-               .select("item_id", "title", "price", F.size("features").cast("int").alias("n_features")))
+               .select("item_id", "title", "price", F.array_size("features").cast("int").alias("n_features")))
 
 
 def _parsed(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
@@ -93,40 +93,46 @@ def price_coverage(spark: SparkSession, data_dir: str, category: str = "Applianc
     return stats.select("n_rows", "n_priced", pct.alias("pct"))
 
 
-def _printed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _printed_rows(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     raw = read_raw(spark, data_dir, ["item_id", "category", "title", "description", "features",
                                      "details", "price"])
+    if category is not None:
+        raw = raw.where(F.col("category") == F.lit(category))
     rows = filters.price_positive_filter(filters.parse_prices(raw))
     length = printed_length(F.col("title"), F.col("description"), F.col("features"), F.col("details"))
     return rows.select("item_id", "category", "price", length.alias("raw_length"))
 
 
+def _priced_rows(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
+    """Positively priced rows of a category; the category filter reaches the scan."""
+    raw = read_raw(spark, data_dir, ["item_id", "category", "price"]).where(F.col("category") == F.lit(category))
+    return filters.price_positive_filter(filters.parse_prices(raw))
+
+
 def raw_content_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed length of title, description, features and details of positively priced rows."""
     return _printed_rows(spark, data_dir).select("item_id", "raw_length")
 
 
 def raw_length_stats(spark: SparkSession, data_dir: str, category: str = "Appliances") -> DataFrame:
-    rows = _printed_rows(spark, data_dir).where(F.col("category") == F.lit(category))
+    rows = _printed_rows(spark, data_dir, category)
     stats = value_stats(rows, "raw_length", "length")
     return stats.select("n", "length_avg", F.col("length_max").cast("long").alias("length_max"))
 
 
 def raw_price_stats(spark: SparkSession, data_dir: str, category: str = "Appliances") -> DataFrame:
-    rows = filters.price_positive_filter(_parsed(spark, data_dir, ["category"]))
-    return value_stats(rows.where(F.col("category") == F.lit(category)), "price", "price")
+    return value_stats(_priced_rows(spark, data_dir, category), "price", "price")
 
 
 def raw_length_histogram(spark: SparkSession, data_dir: str, category: str = "Appliances",
                          lo: float = 0, hi: float = 5900, step: float = 100) -> DataFrame:
-    rows = _printed_rows(spark, data_dir).where(F.col("category") == F.lit(category))
+    rows = _printed_rows(spark, data_dir, category)
     return histogram(rows, "raw_length", lo, hi, step)
 
 
 def raw_price_histogram(spark: SparkSession, data_dir: str, category: str = "Appliances",
                         lo: float = 0, hi: float = 990, step: float = 10) -> DataFrame:
-    rows = filters.price_positive_filter(_parsed(spark, data_dir, ["category"]))
-    return histogram(rows.where(F.col("category") == F.lit(category)), "price", lo, hi, step)
+    return histogram(_priced_rows(spark, data_dir, category), "price", lo, hi, step)
 
 
 # Reference SQL (DuckDB) for the jobs above, at their default parameters.

@@ -23,8 +23,8 @@ def lit(s: str) -> str:
 
 def parse_price(col: str = "price") -> str:
     p = f"regexp_replace({col}, {lit('^' + PAD + '+|' + PAD + '+$')}, '', 'g')"
-    numeric = lit(NUMERIC_PRICE.strip("^$"))
-    special = lit(SPECIAL_PRICE.strip("^$"))
+    numeric = lit(NUMERIC_PRICE)
+    special = lit(SPECIAL_PRICE)
     return (f"(CASE WHEN regexp_full_match({p}, {numeric}) THEN CAST({p} AS DOUBLE) "
             f"WHEN regexp_full_match(lower({p}), {special}) THEN "
             f"(CASE WHEN lower({p}) LIKE '%nan' THEN CAST('nan' AS DOUBLE) "

@@ -16,7 +16,7 @@ from ..functions.text import test_prompt
 
 def write_items(items: DataFrame, path: str) -> None:
     """Write split items with all their fields, one folder per split."""
-    items.write.mode("overwrite").partitionBy("split").parquet(path)
+    items.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
 
 
 def export_frame(split_items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG,
@@ -31,4 +31,5 @@ def export_frame(split_items: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG,
 def export_text_price(split_items: DataFrame, path: str, cfg: CurationConfig = DEFAULT_CONFIG,
                       keep_position: bool = False) -> None:
     """Write the (text, price) export, one folder per split, replacing the target."""
-    export_frame(split_items, cfg, keep_position).write.mode("overwrite").partitionBy("split").parquet(path)
+    (export_frame(split_items, cfg, keep_position).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("split").parquet(path))
