@@ -73,7 +73,7 @@ def content_column(cfg: CurationConfig = DEFAULT_CONFIG) -> Column:
 def min_chars_filter(df: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep rows whose combined content is longer than ``min_chars``; adds
     ``content`` and ``content_length``."""
-    return (df.withColumn("content", content_column(cfg))
+    return (computed_once(df.withColumn("content", content_column(cfg)))
               .withColumn("content_length", F.length("content"))
               .where(F.col("content_length") > cfg.min_chars))
 
@@ -86,5 +86,5 @@ def with_text(df: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def min_tokens_filter(df: DataFrame, tokenizer, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep rows whose text has more than ``min_tokens`` tokens; adds ``n_tokens``."""
-    return (df.withColumn("n_tokens", tokenizer.count(F.col("text")))
+    return (computed_once(df.withColumn("n_tokens", tokenizer.count(F.col("text"))))
               .where(F.col("n_tokens") > cfg.min_tokens))

@@ -66,18 +66,16 @@ def histogram(values: DataFrame, value: str, lo: float, hi: float, step: float,
         F.grouping_id().alias("_g"),
         *[agg.alias(name) for name, agg in extra_aggs.items()],
     )
+    # Zero rows for all bins are added and summed in, so the values are read once.
     bins = bins_frame(values.sparkSession, lo, hi, step)
-    per_bin = grouped.where((F.col("_g") == 0) & F.col("bin").isNotNull()).select("bin", "n")
-    totals = grouped.where(F.col("_g") == 1).select(F.lit(-1).alias("bin"), *extra_aggs)
-    # per_bin has at most one row per bin.
-    table = (bins.join(F.broadcast(per_bin), "bin", "left")
-                 .select("bin", "bin_lo", "bin_hi", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
-    if not extra_aggs:
-        return table
-    both = table.unionByName(totals, allowMissingColumns=True)
-    spread = [F.max(F.when(F.col("bin") == -1, F.col(name))).over(_whole()).alias(name) for name in extra_aggs]
-    return (both.select("bin", "bin_lo", "bin_hi", "n", *spread)
-                .where(F.col("bin") >= 0))
+    zeros = bins.select("bin", F.lit(0).cast("long").alias("n"), F.lit(0).cast(grouped.schema["_g"].dataType).alias("_g"))
+    summed = (grouped.unionByName(zeros, allowMissingColumns=True).groupBy("bin", "_g")
+              .agg(F.sum("n").alias("n"), *[F.max(name).alias(name) for name in extra_aggs]))
+    spread = [F.max(F.when(F.col("_g") == 1, F.col(name))).over(_whole()).alias(name) for name in extra_aggs]
+    edge = F.lit(float(lo)) + F.col("bin") * F.lit(float(step))
+    upper = F.lit(float(lo)) + (F.col("bin") + 1) * F.lit(float(step))
+    return (summed.select("bin", edge.alias("bin_lo"), upper.alias("bin_hi"), "n", "_g", *spread)
+                  .where((F.col("_g") == 0) & F.col("bin").isNotNull()).drop("_g"))
 
 
 def value_stats(df: DataFrame, value: str, prefix: str) -> DataFrame:
@@ -142,35 +140,37 @@ def dataset_statistics(labeled: DataFrame, names: list[str]) -> DataFrame:
 def statistics_report(items: DataFrame, name: str = "Dataset") -> DataFrame:
     """The statistics of one item set as ``line_no, label, value`` report lines.
 
-    A global aggregate (one row even for an empty set) gives lines 1-5; a
-    per-category count gives one line per category in byte order of its name.
+    Lines 1-5 describe the whole set, also an empty one; then follows one line per
+    category in byte order of its name.
     """
-    totals = items.agg(
-        F.count(F.lit(1)).alias("count"),
-        F.min("price").alias("price_min"),
-        F.max("price").alias("price_max"),
-        F.avg("price").alias("price_avg"),
-        F.avg("token_count").alias("token_avg"),
+    per_category = items.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.min("price").alias("low"), F.max("price").alias("high"),
+        F.sum("price").alias("prices"), F.sum("token_count").alias("tokens"))
+    # One entry per category.
+    totals = per_category.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("count"),
+        F.min("low").alias("price_min"),
+        F.max("high").alias("price_max"),
+        (F.sum("prices") / F.sum("n")).alias("price_avg"),
+        (F.sum("tokens") / F.sum("n")).alias("token_avg"),
+        F.sort_array(F.collect_list(F.struct("category", "n"))).alias("categories"),
     )
 
     def line(no: int, label: str, value: Column) -> Column:
         return F.struct(F.lit(no).alias("line_no"), F.lit(label).alias("label"), value.alias("value"))
 
-    head = totals.select(F.inline(F.array(
+    head = F.array(
         line(1, "title", F.lit(f"{name} Statistics")),
         line(2, "Total Items", thousands(F.col("count"))),
         line(3, "Price Range", F.concat(F.lit("$"), two_decimals(F.col("price_min")), F.lit(" - $"),
                                         two_decimals(F.col("price_max")))),
         line(4, "Average Price", F.concat(F.lit("$"), two_decimals(F.col("price_avg")))),
         line(5, "Average Tokens", one_decimal(F.col("token_avg"))),
-    )))
-    counts = items.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    # counts has one row per category, so one ordered window over it is cheap.
-    order = Window.orderBy(F.col("category").asc_nulls_first())
-    per_category = counts.select((F.row_number().over(order) + 5).cast("int").alias("line_no"),
-                                 F.coalesce("category", F.lit("None")).alias("label"),
-                                 thousands(F.col("n")).alias("value"))
-    return head.unionByName(per_category)
+    )
+    categories = F.transform("categories", lambda c, i: F.struct(
+        (i + 6).cast("int").alias("line_no"), F.coalesce(c["category"], F.lit("None")).alias("label"),
+        thousands(c["n"]).alias("value")))
+    return totals.select(F.inline(F.concat(head, categories)))
 
 
 def dataset_profile(items: DataFrame, dataset: str,
@@ -195,10 +195,10 @@ def dataset_profile(items: DataFrame, dataset: str,
                   .unionByName(bins_frame(spark, t_lo, t_hi, t_step)
                                .select(F.lit("tokens").alias("dimension"),
                                        F.col("bin").cast("string").alias("bucket"))))
-    binned = (empty_bins.join(F.broadcast(counted.where(F.col("dimension") != "category")),
-                              ["dimension", "bucket"], "left")
-                        .select("dimension", "bucket", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
-    table = binned.unionByName(counted.where(F.col("dimension") == "category"))
+    # Empty bins are added as zeros and summed in, so the items are read once.
+    table = (counted.where("bucket is not null")
+                    .unionByName(empty_bins.withColumn("n", F.lit(0).cast("long")))
+                    .groupBy("dimension", "bucket").agg(F.sum("n").alias("n")))
     total = F.sum(F.when(F.col("dimension") == "category", F.col("n"))).over(_whole())
     return table.select(F.lit(dataset).alias("dataset"), "dimension", "bucket", "n",
                         (F.lit(100.0) * F.col("n") / total).alias("pct"))

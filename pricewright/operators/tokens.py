@@ -31,6 +31,7 @@ import re
 from typing import Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,11 +95,8 @@ class PieceTokenizer:
         return F.struct(n.alias("n_tokens"), pieces.alias("pieces"))
 
 
-_SHIPPED: set[tuple[str, str]] = set()
-
-
-def _subword_udfs(file_name: str, batch_rows: int):
-    """Pandas UDF bodies for one vocabulary file.
+def _subword_udfs(vocabulary: Broadcast, batch_rows: int):
+    """Pandas UDF bodies for one vocabulary (the broadcast text of its file).
 
     The bodies import only pandas, pyspark and tokenizers and load the
     vocabulary once per task, so executors need nothing from this package.
@@ -121,10 +119,9 @@ def _subword_udfs(file_name: str, batch_rows: int):
         # A task owns one core; batch encoding would otherwise start a thread
         # per core in every concurrently running task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from pyspark import SparkFiles
         from tokenizers import Tokenizer
 
-        return Tokenizer.from_file(SparkFiles.get(file_name))
+        return Tokenizer.from_str(vocabulary.value)
 
     def head(batches: Iterator[pd.Series], n: int) -> Iterator[pd.DataFrame]:
         import pandas
@@ -171,22 +168,19 @@ def _subword_udfs(file_name: str, batch_rows: int):
 class SubwordTokenizer:
     """A ``tokenizers`` vocabulary file, run in Arrow-batched pandas UDFs.
 
-    The file is shipped to every executor with ``SparkContext.addFile``, so the
-    path only has to be readable from the Spark driver.  Each task loads the
-    vocabulary once and encodes its rows in batches of ``batch_rows``.
+    The file's contents (some MB) are broadcast, so the path only has to be readable
+    from the Spark driver, and vocabularies whose files share a name can be used in
+    one session.  Each task loads the vocabulary once and encodes its rows in batches of ``batch_rows``.
     """
 
     name = "subword"
 
     def __init__(self, path: str, spark: SparkSession | None = None, batch_rows: int = 512):
         self.path = os.path.abspath(path)
-        self.file_name = os.path.basename(self.path)
         spark = spark or SparkSession.getActiveSession()
-        key = (spark.sparkContext.applicationId, self.path)
-        if key not in _SHIPPED:
-            spark.sparkContext.addFile(self.path)
-            _SHIPPED.add(key)
-        self._head, self._count, self._tail = _subword_udfs(self.file_name, batch_rows)
+        with open(self.path, encoding="utf-8") as f:
+            vocabulary = spark.sparkContext.broadcast(f.read())
+        self._head, self._count, self._tail = _subword_udfs(vocabulary, batch_rows)
 
     def encode_head(self, text: Column, n: int) -> Column:
         body = self._head

@@ -42,24 +42,30 @@ def split_items(spark: SparkSession, data_dir: str, tokenizer=None,
     return ordering.train_test_split(balanced, cfg)
 
 
-def price_slots(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return sampling.price_slots(curated_items(spark, data_dir, cfg=cfg), cfg)
+def price_slots(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return sampling.price_slots(curated_items(spark, data_dir, tokenizer, cfg), cfg)
 
 
-def slot_range_filter(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return sampling.slot_range_filter(curated_items(spark, data_dir, cfg=cfg), cfg).select("item_id", "slot")
+def slot_range_filter(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return sampling.slot_range_filter(curated_items(spark, data_dir, tokenizer, cfg), cfg).select("item_id", "slot")
 
 
-def slot_passthrough(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return sampling.slot_passthrough(curated_items(spark, data_dir, cfg=cfg), cfg)
+def _priced_items(spark: SparkSession, data_dir: str, tokenizer, cfg: CurationConfig) -> DataFrame:
+    """The curated set's ids, prices and categories, stored for jobs that read them twice."""
+    items = curated_items(spark, data_dir, tokenizer, cfg)
+    return stored(items.select("item_id", "price", "category"), "priced-items")
 
 
-def category_weights(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return sampling.category_weights(curated_items(spark, data_dir, cfg=cfg), cfg)
+def slot_passthrough(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return sampling.slot_passthrough(_priced_items(spark, data_dir, tokenizer, cfg), cfg)
 
 
-def weighted_slot_sample(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    items = materialized_items(spark, data_dir, cfg=cfg)
+def category_weights(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return sampling.category_weights(_priced_items(spark, data_dir, tokenizer, cfg), cfg)
+
+
+def weighted_slot_sample(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    items = materialized_items(spark, data_dir, tokenizer, cfg)
     return sampling.weighted_slot_sample(items, cfg)
 
 
@@ -68,35 +74,35 @@ def balance(spark: SparkSession, data_dir: str, tokenizer=None,
     return balanced_items(spark, data_dir, tokenizer, cfg)
 
 
-def balanced_slot_counts(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return sampling.balanced_slot_counts(balanced_items(spark, data_dir, cfg=cfg))
+def balanced_slot_counts(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return sampling.balanced_slot_counts(balanced_items(spark, data_dir, tokenizer, cfg))
 
 
-def seeded_shuffle(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    shuffled = ordering.seeded_shuffle(balanced_items(spark, data_dir, cfg=cfg), cfg)
+def seeded_shuffle(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    shuffled = ordering.seeded_shuffle(balanced_items(spark, data_dir, tokenizer, cfg), cfg)
     return shuffled.select("item_id", "position")
 
 
-def train_test_split(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return split_items(spark, data_dir, cfg=cfg).select("item_id", "split", "position", "price", "category")
+def train_test_split(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return split_items(spark, data_dir, tokenizer, cfg).select("item_id", "split", "position", "price", "category")
 
 
 def head_sample(spark: SparkSession, data_dir: str, n: int = 250,
-                cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    return ordering.head_sample(split_items(spark, data_dir, cfg=cfg), cfg, n) \
+                cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    return ordering.head_sample(split_items(spark, data_dir, tokenizer, cfg), cfg, n) \
                    .select("item_id", "position", "price")
 
 
 def item_at_position(spark: SparkSession, data_dir: str, k: int = 398_000,
-                     cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    picked = ordering.item_at_position(split_items(spark, data_dir, cfg=cfg), k, cfg)
+                     cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    picked = ordering.item_at_position(split_items(spark, data_dir, tokenizer, cfg), k, cfg)
     return picked.select("item_id", "position", "prompt", "masked")
 
 
 def test_sample_price_histogram(spark: SparkSession, data_dir: str, n: int = 250,
                                 cfg: CurationConfig = DEFAULT_CONFIG, lo: float = 0,
-                                hi: float = 990, step: float = 10) -> DataFrame:
-    sample = ordering.head_sample(split_items(spark, data_dir, cfg=cfg), cfg, n)
+                                hi: float = 990, step: float = 10, tokenizer=None) -> DataFrame:
+    sample = ordering.head_sample(split_items(spark, data_dir, tokenizer, cfg), cfg, n)
     return profile.histogram(sample, "price", lo, hi, step,
                              {"price_avg": F.avg("price"), "price_max": F.max("price")})
 
@@ -118,19 +124,19 @@ def _item_table(split: DataFrame) -> DataFrame:
 
 
 def write_items(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
+                cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
     """Write the split items with all fields (overwriting) and read the table back."""
     target = out_dir or os.path.join(scratch_dir(spark, "write_items"), "items")
-    table = _item_table(split_items(spark, data_dir, cfg=cfg))
+    table = _item_table(split_items(spark, data_dir, tokenizer, cfg))
     write_item_table(table, target)
     return spark.read.schema(table.schema).parquet(target).select(*ITEM_TABLE_COLUMNS)
 
 
 def export_text_price(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
+                      cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
     """Write the (text, price) export, one folder per split, and read it back."""
     target = out_dir or os.path.join(scratch_dir(spark, "export"), "export")
-    split = split_items(spark, data_dir, cfg=cfg)
+    split = split_items(spark, data_dir, tokenizer, cfg)
     write_export(split, target, cfg)
     return (spark.read.schema(export_frame(split, cfg).schema).parquet(target)
             .select("item_id", "split", "text", "price"))
@@ -164,15 +170,15 @@ def build_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.schema(schema).parquet(export_path).select("item_id", "split", "position", "text", "price")
 
 
-def _labeled_sets(spark: SparkSession, data_dir: str, cfg: CurationConfig):
-    items = materialized_items(spark, data_dir, cfg=cfg)
+def _labeled_sets(spark: SparkSession, data_dir: str, tokenizer, cfg: CurationConfig):
+    items = materialized_items(spark, data_dir, tokenizer, cfg)
     balanced = sampling.balance(items, cfg)
     split = ordering.train_test_split(balanced, cfg)
     return items, balanced, split
 
 
-def dataset_statistics(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    items, balanced, split = _labeled_sets(spark, data_dir, cfg)
+def dataset_statistics(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    items, balanced, split = _labeled_sets(spark, data_dir, tokenizer, cfg)
     cols = ["category", "price", "token_count"]
     labeled = (items.select(F.lit("curated").alias("dataset"), *cols)
                .unionByName(balanced.select(F.lit("balanced").alias("dataset"), *cols))
@@ -180,23 +186,33 @@ def dataset_statistics(spark: SparkSession, data_dir: str, cfg: CurationConfig =
     return profile.dataset_statistics(labeled, ["curated", "balanced", "train", "test"])
 
 
-def statistics_report(spark: SparkSession, data_dir: str, name: str = "Dataset") -> DataFrame:
-    return profile.statistics_report(curated_items(spark, data_dir), name)
+def statistics_report(spark: SparkSession, data_dir: str, name: str = "Dataset", tokenizer=None,
+                      dataset: str = "curated", cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Report lines of one item set: ``curated``, ``balanced``, ``train`` or ``test``."""
+    if dataset == "curated":
+        items = curated_items(spark, data_dir, tokenizer, cfg)
+    elif dataset == "balanced":
+        items = balanced_items(spark, data_dir, tokenizer, cfg)
+    elif dataset in ("train", "test"):
+        items = split_items(spark, data_dir, tokenizer, cfg).where(F.col("split") == dataset)
+    else:
+        raise ValueError("dataset must be 'curated', 'balanced', 'train' or 'test'")
+    return profile.statistics_report(items, name)
 
 
-def run_summary(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    split = split_items(spark, data_dir, cfg=cfg)
+def run_summary(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    split = split_items(spark, data_dir, tokenizer, cfg)
     train = F.col("split") == "train"
     return split.agg(F.count_if(train).alias("n_train"),
                      F.count_if(F.col("split") == "test").alias("n_test"),
                      F.avg(F.when(train, F.col("price"))).alias("train_price_avg"))
 
 
-def stage_counts(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
+def stage_counts(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
     """Rows surviving each stage: raw, curated, balanced, train, test."""
     raw = listed_rows(read_raw(spark, data_dir, ["item_id", "category"]),
                       read_categories(spark, data_dir))
-    items, balanced, split = _labeled_sets(spark, data_dir, cfg)
+    items, balanced, split = _labeled_sets(spark, data_dir, tokenizer, cfg)
 
     def count_of(df: DataFrame, stage: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "n")
@@ -211,11 +227,11 @@ def stage_counts(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAU
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, dataset: str = "curated",
-                    cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
+                    cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
     if dataset == "curated":
-        items = curated_items(spark, data_dir, cfg=cfg)
+        items = curated_items(spark, data_dir, tokenizer, cfg)
     elif dataset == "balanced":
-        items = balanced_items(spark, data_dir, cfg=cfg)
+        items = balanced_items(spark, data_dir, tokenizer, cfg)
     else:
         raise ValueError("dataset must be 'curated' or 'balanced'")
     return profile.dataset_profile(items, dataset)

@@ -104,7 +104,8 @@ def truncate_tokens(spark: SparkSession, data_dir: str, tokenizer=None,
     """First ``max_tokens`` tokens of each text above the token gate, decoded."""
     tokenizer = tokenizer or default_tokenizer()
     rows = _texts(spark, data_dir, cfg)
-    enc = rows.select("item_id", tokenizer.encode_head(F.col("text"), cfg.max_tokens).alias("enc"))
+    enc = filters.computed_once(
+        rows.select("item_id", tokenizer.encode_head(F.col("text"), cfg.max_tokens).alias("enc")))
     kept = enc.where(F.col("enc.n_tokens") > cfg.min_tokens)
     return kept.select("item_id",
                        F.least(F.col("enc.n_tokens"), F.lit(cfg.max_tokens)).cast("int").alias("n_kept"),

@@ -44,13 +44,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, "pricewright", purpose, uuid.uuid4().hex)
 
 
-def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
-    """A folder that is the same for every run with the same purpose and key,
-    for state that must outlive a stop, such as stream progress."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "pricewright", purpose, key)
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table once under the checkpoint root and read it back.
 

@@ -54,25 +54,55 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, columns: dict, wanted) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, name))
-    present = set(df.columns)
-    missing = [c for c in wanted if c not in present]
+def _read(df: DataFrame, name: str, columns: dict, wanted) -> DataFrame:
+    missing = [c for c in wanted if c not in df.columns]
     if missing:
         raise SchemaError(f"{name} lacks column(s) {', '.join(missing)}")
     return df.select(*[F.col(c).cast(columns[c]).alias(c) for c in wanted])
 
 
+def with_item_ids(records: DataFrame) -> DataFrame:
+    """Give records without ids a stable ``item_id``: a hash of their fields and, among
+    identical records, the occurrence.
+
+    The ids depend on neither order nor partitioning.  Identical records are counted
+    before the shuffle and written out again after it.
+    """
+    counted = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
+    each = counted.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+    fields = F.to_json(F.struct(*sorted(records.columns)))
+    return each.select(F.xxhash64(fields, "_k").alias("item_id"), *records.columns)
+
+
+def import_json_lines(spark: SparkSession, source: str, data_dir: str) -> None:
+    """Write raw records from JSON lines (a file, a folder or a pattern) as the
+    ``product_meta`` table of a data folder, with ids if they have none.
+
+    ``details`` may be a string or an object, whose JSON text is kept.  Fails if the
+    table exists.
+    """
+    records = spark.read.schema(RAW_SCHEMA).json(source)
+    ids = records.where("item_id is not null")
+    new = with_item_ids(records.where("item_id is null").drop("item_id"))
+    ids.unionByName(new).write.parquet(table_path(data_dir, "product_meta"))
+
+
 def read_raw(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Raw product rows with the fixed raw schema (a subset of columns if given)."""
+    """Raw product rows with the fixed raw schema (a subset of columns if given).
+
+    A table without ``item_id`` gets ids from ``with_item_ids``, at the price of a
+    shuffle in every job; ``import_json_lines`` stores them once."""
     wanted = list(columns) if columns else ["item_id", "title", "description", "features",
                                             "details", "price", "category"]
-    return _read(spark, data_dir, "product_meta", RAW_COLUMNS, wanted)
+    table = spark.read.parquet(table_path(data_dir, "product_meta"))
+    if "item_id" in wanted and "item_id" not in table.columns:
+        table = with_item_ids(table.select(*[c for c in RAW_COLUMNS if c in table.columns]))
+    return _read(table, "product_meta", RAW_COLUMNS, wanted)
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "load_manifest", MANIFEST_COLUMNS, list(MANIFEST_COLUMNS))
+    return _read(spark.read.parquet(table_path(data_dir, "load_manifest")), "load_manifest", MANIFEST_COLUMNS, list(MANIFEST_COLUMNS))
 
 
 def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "category_sources", CATEGORY_COLUMNS, list(CATEGORY_COLUMNS))
+    return _read(spark.read.parquet(table_path(data_dir, "category_sources")), "category_sources", CATEGORY_COLUMNS, list(CATEGORY_COLUMNS))

@@ -14,12 +14,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import __version__
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..operators.curate import union_categories
-from ..session import stable_dir
+from ..session import scratch_dir
 from ..sources.tables import RAW_SCHEMA, read_categories, table_path
 
 SINK_SCHEMA = T.StructType([
@@ -81,20 +82,21 @@ def curate_stream(spark: SparkSession, data_dir: str, tokenizer=None,
                   cfg: CurationConfig = DEFAULT_CONFIG, work_dir: str | None = None) -> DataFrame:
     """Run the stream over everything that has arrived, then read the sink.
 
-    The sink and progress live in a folder fixed by the input path, the
-    curation settings, the tokenizer and the library version, so calling this
-    again resumes where the last run stopped instead of starting over, while a
-    run with other settings gets a sink of its own.
+    Each call starts anew, so its result follows the tables as they are now.  Pass
+    the same ``work_dir`` again to go on where the last call stopped: files curated
+    before are then not read again, so new rows must arrive in new files.  Other
+    settings, or another category list, get a sink of their own below it.
     """
     raw_path = table_path(data_dir, "product_meta")
-    tok_name = getattr(tokenizer, "path", None) or type(tokenizer).__name__
-    where = raw_path if "://" in raw_path else os.path.abspath(raw_path)
-    identity = "|".join([where, repr(cfg), str(tok_name), __version__])
-    key = hashlib.sha1(identity.encode()).hexdigest()[:16]
-    base = work_dir or stable_dir(spark, "curate_stream", key)
+    categories = read_categories(spark, data_dir)
+    base = scratch_dir(spark, "curate_stream")
+    if work_dir:
+        listed = categories.agg(F.to_json(F.sort_array(F.collect_set("category")))).first()[0]
+        tok_name = getattr(tokenizer, "path", None) or type(tokenizer).__name__
+        where = raw_path if "://" in raw_path else os.path.abspath(raw_path)
+        identity = "|".join([where, listed, repr(cfg), str(tok_name), __version__])
+        base = os.path.join(work_dir, hashlib.sha1(identity.encode()).hexdigest()[:16])
     sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    query = start_curation_stream(spark, raw_path, read_categories(spark, data_dir), sink, checkpoint,
-                                  tokenizer, cfg)
+    query = start_curation_stream(spark, raw_path, categories, sink, checkpoint, tokenizer, cfg)
     query.awaitTermination()
     return spark.read.schema(SINK_SCHEMA).parquet(sink).select(*SINK_SCHEMA.fieldNames())
-

@@ -7,7 +7,7 @@ from compare import diff, duck
 from conftest import data_dir
 from pricewright.plans import items
 from pricewright.sources.tables import read_categories
-from pricewright.streaming.curate_stream import SINK_SCHEMA, exact_glob, start_curation_stream
+from pricewright.streaming.curate_stream import SINK_SCHEMA, curate_stream, exact_glob, start_curation_stream
 
 
 def test_restart_resumes_without_repeats(spark):
@@ -88,3 +88,23 @@ def test_table_stored_as_a_folder_of_parts(spark):
     assert len(query.recentProgress) >= 3
     result = spark.read.schema(SINK_SCHEMA).parquet(sink)
     assert diff(result, duck(path), items.UNION_CATEGORIES_SQL) == ""
+
+
+def test_result_follows_replaced_tables(spark):
+    path = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="pricewright-stream-replaced-")
+    raw, cats = [spark.read.parquet(os.path.join(path, f"{t}.parquet")) for t in ("product_meta", "category_sources")]
+
+    def check(raw_part, cats_part, work_dir=None):
+        raw_part.write.mode("overwrite").parquet(os.path.join(folder, "product_meta.parquet"))
+        cats_part.write.mode("overwrite").parquet(os.path.join(folder, "category_sources.parquet"))
+        found = curate_stream(spark, folder, work_dir=work_dir)
+        assert found.exceptAll(items.union_categories(spark, folder)).isEmpty()
+        return found.count()
+
+    one = cats.where("category = 'Automotive'")
+    few = check(raw.where("item_id % 2 = 0"), one)
+    more = check(raw, one)
+    assert 0 < few < more < check(raw, cats)
+    work = tempfile.mkdtemp(prefix="pricewright-stream-work-")
+    assert check(raw, one, work) == more < check(raw, cats, work)
