@@ -17,12 +17,14 @@ from ..session import stored
 #: Titles that announce a name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 _TITLE = rf"\b(?:{'|'.join(TITLES)})\.? "
+#: What announces a secret: its name in any case, perhaps in quotes as in JSON, and = or :.
+_NAMED = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?[ \t]{0,9}[=:][ \t]{0,9}"
 #: Values start where a word does, so most positions of a text are passed over at once.  Quantifiers
 #: are bounded or possessive: no stretch of text is read again and again.
 PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join([
     r"[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",                           # e-mail
     r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",                                                      # access key
-    r"(?:password|passwd|pwd|secret|token|api_key) ?[=:] ?\"?[^\s\"]{6,}+",                  # named secret
+    _NAMED + r"(?:\"(?:[^\"\\\r\n]|\\.){6,200}+(?=\")|'[^'\r\n]{6,200}+(?=')|[\"']?[^\s\"]{6,}+)",  # named secret
     r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",                                            # IPv4 address
     r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",                                            # payment card
     r"(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}(?!\d)",                   # telephone
@@ -31,7 +33,7 @@ PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join([
 #: Characters are exchanged within these sets.
 _PLAIN = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
-_SECRET = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+_SECRET = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 
 
 def may_hold_values(text: Column) -> Column:
@@ -45,12 +47,12 @@ def may_hold_values(text: Column) -> Column:
 def describe_values(values: DataFrame) -> DataFrame:
     """Split each ``value`` into kind, head (kept) and core (what identifies it)."""
     value = F.col("value")
-    kind = (F.when(value.contains("@"), "email")
-            .when(value.rlike(r"^AKIA[A-Z0-9]{16}$|^[a-z_]+ ?[=:]"), "secret")
+    kind = (F.when(value.rlike(rf"^AKIA[A-Z0-9]{{16}}$|^{_NAMED}"), "secret")
+            .when(value.contains("@"), "email")
             .when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
             .when(value.rlike(r"^\d{13,}$|^\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}$"), "card")
             .when(value.rlike(r"^[+(\d]"), "phone").otherwise("name"))
-    head = (F.when(F.col("kind") == "secret", F.regexp_extract(value, r'^(AKIA|[a-z_]+ ?[=:] ?"?)', 1))
+    head = (F.when(F.col("kind") == "secret", F.regexp_extract(value, rf"^(AKIA|{_NAMED}[\"']?)", 1))
             .when(F.col("kind") == "card", F.substring(value, 1, 1))
             .when(F.col("kind") == "phone", F.regexp_extract(value, r"^(\+\d{1,3}[ -]?)?", 0)).otherwise(""))
     body = F.substring(value, F.length("head") + 1, F.length(value))

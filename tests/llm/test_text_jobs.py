@@ -257,6 +257,19 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({new[100 + i] for i in range(200)}) == 200
 
 
+def test_named_secrets_in_any_spelling(spark):
+    # All secrets here are made up for the test.
+    forms = ['TOKEN = "{}"', "API_KEY={}", "Password: {}", '{{"password": "{}", "n": 1}}', "{{'secret':'{}'}}", "token={}"]
+    secrets = ["9233A8EC77F0", "p@ss.w0rd"]
+    texts = [(10 * k + i, "see " + form.format(secret)) for k, secret in enumerate(secrets) for i, form in enumerate(forms)]
+    texts.append((99, 'PWD="two words 4 you" ok'))
+    new = {r.doc_id: r.text for r in replace_personal_data(make_docs(spark, texts), "key").collect()}
+    for k, secret in enumerate(secrets):
+        found = {re.fullmatch("see " + re.escape(form.format("@@")).replace("@@", "(.+)"), new[10 * k + i])[1] for i, form in enumerate(forms)}
+        assert len(found) == 1 and secret not in found
+    assert re.fullmatch(r'PWD="\w{3} \w{5} \d \w{3}" ok', new[99]) and "words" not in new[99]
+
+
 def test_licence_notices_are_found(spark):
     lines = {1: ("apache", "Licensed under the Apache License, Version 2.0."), 2: ("mit", "Released under the MIT License."), 3: ("reserved", "All rights reserved.")}
     texts = [(i, make_text(i, 80)) for i in range(10, 60)] + [(i, f"{make_text(i, 30)}\n{own[1]}\n{make_text(i + 1, 30)}") for i, own in lines.items()]
