@@ -1,7 +1,7 @@
 """Quality rules on documents, with a second verdict on the sources they come from.
 
-The text rules find short and repetitive documents.  A source whose documents fail
-them too often loses its other documents too.  Failure rates of small sources are
+The text rules find short and repetitive documents, and those full of symbols or repeated
+lines.  A source whose documents fail them too often loses its other documents too.  Failure rates of small sources are
 shrunk towards the common rate by a beta prior fitted to all sources, so a few bad
 pages do not condemn a source that is hardly known.
 """
@@ -18,8 +18,8 @@ WINDOW = 8
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Add to doc_id and source: n_words, word_chars (code points in words), n_symbols,
-    n_dup_lines (lines with a word that equal an earlier line) and n_repeat_words (words
+    """Add to doc_id and source: n_words, word_chars (code points in words), n_symbols, n_lines
+    (with a word), n_dup_lines (those that equal an earlier one) and n_repeat_words (words
     in 8-word windows that the text holds twice or more, first time included)."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = docs.select("doc_id", "source", text.alias("text"),
@@ -35,7 +35,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         lines.alias("lines"), F.coalesce(windows, F.array().cast("array<bigint>")).alias("windows"))
     # Only texts with a repeated window sort their windows; equal ones are then neighbours.
     ordered = counted.select(
-        "*", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "*", F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.array_sort(
             F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).alias("ordered"))
     none = F.lit(None).cast("struct<h:bigint,i:int>")
@@ -49,29 +50,36 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     gaps = F.zip_with(F.slice("starts", 2, F.size("starts")), F.slice("starts", 1, F.size("starts") - 1),
                       lambda later, start: F.least(later - start, F.lit(WINDOW)))
     covered = F.aggregate(gaps, F.lit(WINDOW), lambda total, gap: total + gap)
-    return starts.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return starts.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
                          F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-                    max_source_failures: float = 0.5) -> DataFrame:
+                    max_source_failures: float = 0.5, max_symbol_percent: int = 10,
+                    max_dup_line_percent: int = 30) -> DataFrame:
     """One row per document (``doc_id``, ``text``, ``source``): the measures, base_failed
     (too short, or too many repeated words), source_failure_rate (shrunk) and kept.
 
-    A document is kept if it passes and its source's shrunk failure rate is at most
+    A document fails if base_failed, if it has more than ``max_symbol_percent`` symbols per
+    hundred words, or if more than ``max_dup_line_percent`` of its lines repeat earlier ones.
+    It is kept if it passes and its source's shrunk failure rate is at most
     ``max_source_failures``.  Null texts have no words and fail.  Documents without a
     source count as one source.  Repeated rows are each judged; other columns are ignored.
     """
     measured = stored(measure_texts(docs).withColumn(
         "base_failed", (F.col("n_words") < min_words)
-        | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))), "text-measures")
+        | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+        .withColumn("failed", F.col("base_failed")
+                    | (100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words"))
+                    | (100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines"))), "text-measures")
     sources = measured.groupBy("source").agg(
-        F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
+        F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failed"))
     alpha, beta = fit_beta(sources)
     rates = sources.select(F.col("source").alias("rated"), (
         (F.col("failed") + alpha) / (F.col("n") + alpha + beta)).alias("source_failure_rate"))
-    return (measured.join(rates, measured.source.eqNullSafe(rates.rated), "left").drop("rated", "source")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("source_failure_rate") <= max_source_failures)))
+    return (measured.join(rates, measured.source.eqNullSafe(rates.rated), "left")
+            .withColumn("kept", ~F.col("failed") & (F.col("source_failure_rate") <= max_source_failures))
+            .drop("rated", "source", "n_lines", "failed"))
 
 
 def fit_beta(sources: DataFrame) -> tuple[float, float]:

@@ -238,6 +238,17 @@ def test_bad_source_loses_its_documents(spark):
     assert not kept & set(range(200)) and set(range(1000, 1200)) <= kept
 
 
+def test_symbols_and_repeated_lines_fail(spark):
+    good, other = make_text(1, 50), make_text(2, 50)
+    bad = [good + " #" * 9, "\n".join(["- a line"] * 3 + [other])]
+    rows = [(i, good if i % 10 == 0 else bad[i % 2], "spam", 1, 2, 3, 4) for i in range(200)]
+    rows += [(1000 + i, [good, bad[0], bad[1], good + " #\n" + other][i] if i < 4 else good, "fine", 1, 2, 3, 4) for i in range(200)]
+    found = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if r.kept} == {1000, *range(1003, 1200)}
+    assert found[0].source_failure_rate > 0.8 and found[1000].source_failure_rate < 0.1
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     clean = "Plain 12 words. Mr is a title, 3.14 a number: fine"
     texts = [(1, "Mr. John Smith, +1 (988) 555-2485, card 4041 8949 7460 8795."), (2, "Mrs Anna Smith 988.555.2485 4041894974608795"),
