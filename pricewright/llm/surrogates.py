@@ -19,6 +19,9 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señ
 _TITLE = rf"\b(?:{'|'.join(TITLES)})\.? "
 #: What announces a secret: its name in any case, perhaps in quotes as in JSON, and = or :.
 _NAMED = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?[ \t]{0,9}[=:][ \t]{0,9}"
+_NAME = rf"(?=\p{{Lu}})(?<={_TITLE}|{_TITLE}\p{{Lu}}\p{{L}}{{1,20}} )\p{{Lu}}\p{{L}}{{1,40}}"
+#: Country codes; none begins another.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Values start where a word does, so most positions of a text are passed over at once.  Quantifiers
 #: are bounded or possessive: no stretch of text is read again and again.
 PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join([
@@ -27,8 +30,11 @@ PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join([
     _NAMED + r"(?:\"(?:[^\"\\\r\n]|\\.){6,200}+(?=\")|'[^'\r\n]{6,200}+(?=')|[\"']?[^\s\"]{6,}+)",  # named secret
     r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",                                            # IPv4 address
     r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",                                            # payment card
-    r"(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}(?!\d)",                   # telephone
-    rf"(?=\p{{Lu}})(?<={_TITLE}|{_TITLE}\p{{Lu}}\p{{L}}{{1,20}} )\p{{Lu}}\p{{L}}{{1,40}}",    # name after a title
+    r"(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",                  # telephone, 3-3-4
+    r"(?:\+|00(?=[1-9]\d{0,2}[ /-]))[1-9](?:[ .()/-]{0,2}\d){8,14}(?!\d)",                   # with country code
+    r"0[1-9](?:[ .-]\d\d){4}(?!\d)",                                                        # in pairs
+    r"(?=\(?0[1-9](?:[ )/-]{0,3}\d){7})(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-]{1,3})\d{3,8}(?:[ -]\d{2,5}){0,2}(?!\d)",  # area code
+    _NAME,                                                                                   # name after a title
 ]) + ")"
 #: Characters are exchanged within these sets.
 _PLAIN = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -44,6 +50,13 @@ def may_hold_values(text: Column) -> Column:
     return likely
 
 
+def pattern_for(text: Column) -> Column:
+    """``PATTERN``, and every other mention of the names that the text holds after a title."""
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(_NAME), F.lit(0)))
+    return F.when(F.size(names) > 0, F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(names, "|"),
+                                              F.lit(r")(?![\p{L}\p{N}])"))).otherwise(F.lit(PATTERN))
+
+
 def describe_values(values: DataFrame) -> DataFrame:
     """Split each ``value`` into kind, head (kept) and core (what identifies it)."""
     value = F.col("value")
@@ -54,7 +67,7 @@ def describe_values(values: DataFrame) -> DataFrame:
             .when(value.rlike(r"^[+(\d]"), "phone").otherwise("name"))
     head = (F.when(F.col("kind") == "secret", F.regexp_extract(value, rf"^(AKIA|{_NAMED}[\"']?)", 1))
             .when(F.col("kind") == "card", F.substring(value, 1, 1))
-            .when(F.col("kind") == "phone", F.regexp_extract(value, r"^(\+\d{1,3}[ -]?)?", 0)).otherwise(""))
+            .when(F.col("kind") == "phone", F.regexp_extract(value, rf"^(?:(?:\+|00){_COUNTRY}[ .-]?)?(?:\(0\)|\(?0)?", 0)).otherwise(""))
     body = F.substring(value, F.length("head") + 1, F.length(value))
     core = (F.when(F.col("kind") == "email", F.lower("body"))
             .when(F.col("kind").isin("card", "phone"), F.concat(F.when(F.col("kind") == "card", F.col("head")).otherwise(""),
@@ -144,8 +157,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every detected value in ``text`` replaced; other columns stay as they are.
 
     Detected are e-mail and IPv4 addresses, telephone and payment card numbers, access keys,
-    named secrets, and names after a title.  The same ``key`` gives the same replacements for
-    the same corpus.
+    named secrets, and names that follow a title somewhere in the document.  The same ``key``
+    gives the same replacements for the same corpus.
 
     Null and empty texts and texts without such values are returned unchanged.  Repeated rows
     stay repeated.  Columns may have any name; only doc_id and text are read.
@@ -157,7 +170,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                                      F.length(text).alias("length_")))
     keys = ["id_", "hash_", "length_"]
     # Each mention, without the texts around it.
-    mentions = stored(hit.select(*keys, F.posexplode(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).alias("at", "value"))
+    mentions = stored(hit.select(*keys, F.posexplode(F.regexp_extract_all(text, pattern_for(text), F.lit(0))).alias("at", "value"))
                       .distinct(), "mentions")
     values = stored(describe_values(mentions.select("value").distinct()), "values")
     surrogates = assign_surrogates(values.select("kind", "core").distinct(), key)
@@ -167,7 +180,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     known = values.join(surrogates, ["kind", "core"]).select("value", replacement.alias("replacement"))
     replaced = (mentions.join(known, "value").groupBy(*keys)
                 .agg(F.sort_array(F.collect_list(F.struct("at", "replacement"))).alias("new_")))
-    between = F.split(text, PATTERN, -1)
+    between = F.split(text, pattern_for(text), -1)
     rebuilt = F.array_join(F.zip_with(between, F.concat(F.transform("new_", lambda x: x.replacement), F.array(F.lit(""))),
                                       lambda a, b: F.concat(a, b)), "")
     changed = hit.join(replaced, keys).select(F.col("row_").withField("text", rebuilt).alias("row_"))

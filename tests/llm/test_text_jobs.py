@@ -281,6 +281,25 @@ def test_named_secrets_in_any_spelling(spark):
     assert re.fullmatch(r'PWD="\w{3} \w{5} \d \w{3}" ok', new[99]) and "words" not in new[99]
 
 
+def test_telephone_forms_and_later_names(spark):
+    # All numbers and people here are made up for the test.
+    forms = ["+44 20 7946 0958", "+442079460958", "020 7946 0958", "+44 (0)20 7946 0958", "030 1234567", "+49 30 1234567",
+             "555 123 4567", "(555) 123-4567", "01 42 68 53 00", "+33 1 42 68 53 00"]
+    plain = "On 01-02-2020 or 2021 03 04, 100 200 and 0.5 of 1 000 000"
+    texts = [(i, f"call {form}, now") for i, form in enumerate(forms)] + [(50, plain)]
+    texts += [(60, "Smith came. Mr John Smith left; Smith's dog, Smithers and John stayed. j.Smith@b.co"), (61, "Smith alone")]
+    new = {r.doc_id: r.text for r in replace_personal_data(make_docs(spark, texts), "key").collect()}
+    core = []
+    for i, form in enumerate(forms):
+        assert re.fullmatch("call " + re.sub(r"\d", r"\\d", re.escape(form)) + ", now", new[i]) and form not in new[i]
+        core.append(re.sub(r"\D", "", new[i]))
+    assert len({c[-9:] for c in core[:4]}) == 1
+    assert core[4][-9:] == core[5][-9:] and core[6] == core[7] and core[8][-9:] == core[9][-9:]
+    assert new[50] == plain and new[61] == "Smith alone"
+    found = re.fullmatch(r"(\w+) came\. Mr (\w+) (\w+) left; (\w+)'s dog, Smithers and (\w+) stayed\. \S+@\S+", new[60])
+    assert found[1] == found[3] == found[4] != "Smith" and found[2] == found[5] != "John"
+
+
 def test_licence_notices_are_found(spark):
     lines = {1: ("apache", "Licensed under the Apache License, Version 2.0."), 2: ("mit", "Released under the MIT License."), 3: ("reserved", "All rights reserved.")}
     texts = [(i, make_text(i, 80)) for i in range(10, 60)] + [(i, f"{make_text(i, 30)}\n{own[1]}\n{make_text(i + 1, 30)}") for i, own in lines.items()]
