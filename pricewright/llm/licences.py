@@ -1,7 +1,7 @@
 """Find licence notices in texts and name their family.
 
-A logistic regression on hashed word n-grams scores every stretch of words in a paragraph for
-each licence family and for "no licence".  It is trained on short public notices, put into
+A logistic regression on hashed word n-grams scores stretches of words for each licence family
+and for "no licence".  Stretches may cross line breaks but not blank lines.  It is trained on short public notices, put into
 ordinary text, against ordinary text alone.  A prediction counts once the stretch also shares
 enough word pairs with a notice of that family.
 """
@@ -43,6 +43,9 @@ NOTICES = [
 FAMILIES = sorted({family for family, _ in NOTICES})
 #: Words in the longest stretch that is scored, and hashed n-grams.
 STRETCH, FEATURES = 24, 1 << 19
+#: The words of all notices, and the word pairs of each.
+KNOWN = np.unique(np.concatenate([word_hashes(notice) for _, notice in NOTICES]))
+PAIRS = [(family, set(ngram_hashes(word_hashes(notice), 2).tolist())) for family, notice in NOTICES]
 _MENTION = re.compile(r"licen[cs]|copyright|reserved|permi|gnu", re.IGNORECASE)
 
 
@@ -81,25 +84,63 @@ class Classifier:
         loss = [-np.log(_softmax(logits * s)[np.arange(len(labels)), labels] + 1e-12).mean() for s in np.geomspace(0.1, 4, 40)]
         self.scale = float(np.geomspace(0.1, 4, 40)[int(np.argmin(loss))])
 
-    def scan(self, text: str, least: float) -> list[tuple[int, int, int, int, float]]:
-        """(paragraph, first word, last word + 1, family, probability) of the likeliest stretch
-        of every paragraph in which some family reaches ``least``.  Paragraphs are lines."""
+    def scan(self, text: str, least: float) -> list[tuple[int, int, int, int, float, float]]:
+        """(line, first byte, last byte + 1, family, probability, similarity) of every stretch in
+        which some family reaches ``least`` and that overlaps no likelier one.  Blank lines end
+        paragraphs."""
         words, starts = place_words(text)
         if not len(words):
             return []
-        breaks = np.flatnonzero(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8) == 10)
-        paragraph = np.searchsorted(breaks, starts)
-        total = np.zeros((len(words) + 1, len(self.bias)))
+        n, breaks = len(words), np.flatnonzero(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8) == 10)
+        line = np.searchsorted(breaks, starts)
+        paragraph = np.cumsum(np.diff(line, prepend=line[0]) > 1)
+        stop = np.searchsorted(paragraph, paragraph, side="right")
+        total = np.zeros((n + 1, len(self.bias)))
         np.cumsum(self.weights[read_features(words)].sum(axis=1), axis=0, out=total[1:], dtype=np.float64)
-        end = np.minimum(np.arange(len(words)) + STRETCH, np.searchsorted(paragraph, paragraph, side="right"))
-        logits = (total[end] - total[:-1] + self.bias) * self.scale
-        # Most stretches favour "no licence" by far; only the others need probabilities.
-        likely = np.flatnonzero(logits[:, 1:].max(axis=1) > logits[:, 0])
-        chance, best = _softmax(logits[likely])[:, 1:], {}
-        for at, family, p in zip(likely, chance.argmax(axis=1), chance.max(axis=1)):
-            if p >= least and p > best.get(paragraph[at], (0,))[0]:
-                best[paragraph[at]] = (p, at, end[at], family)
-        return [(int(k), int(a), int(b), int(f), float(p)) for k, (p, a, b, f) in sorted(best.items())]
+
+        # Most places favour "no licence" by far; only the others are searched for the best stretch.
+        near, at = np.zeros(n + 1, np.int64), np.flatnonzero(np.isin(words, KNOWN))
+        for length in (STRETCH // 4, STRETCH // 2, STRETCH):
+            end = np.minimum(at + length, stop[at])
+            logits = total[end] - total[at] + self.bias
+            likely = logits[:, 1:].max(axis=1) > logits[:, 0]
+            np.add.at(near, at[likely], 1)
+            np.add.at(near, end[likely], -1)
+        at = at[np.cumsum(near)[at] > 0]
+        if not len(at):
+            return []
+        # A stretch starts and ends with words that notices have.
+        is_end, found = np.zeros(n + 1, bool), []
+        is_end[at + 1] = True
+        for length in range(1, STRETCH + 1):
+            first = at[at + length <= stop[at]]
+            first = first[is_end[first + length]]
+            logits = (total[first + length] - total[first] + self.bias) * self.scale
+            family = logits[:, 1:].argmax(axis=1)
+            own = logits[np.arange(len(first)), family + 1]
+            logits[np.arange(len(first)), family + 1] = -np.inf
+            odds = own - np.logaddexp.reduce(logits, axis=1)
+            enough = odds >= np.log(least / (1 - least))
+            found.append(np.stack([odds, first, first + length, family], axis=1)[enough])
+        found, taken, best = np.concatenate(found), bytearray(n), []
+        for odds, *place in found[np.lexsort((found[:, 1], -found[:, 0]))].tolist():
+            a, b, family = map(int, place)
+            if taken.find(1, a, b) < 0:
+                a, b, similarity = match_notice(words, a, b, FAMILIES[family])
+                taken[a:b] = b"\1" * (b - a)
+                best.append((int(line[a]), int(starts[a]), int(starts[b]) if b < n else None, family,
+                             float(1 / (1 + np.exp(-odds))), similarity))
+        return sorted(best, key=lambda x: x[1])
+
+
+def match_notice(words: np.ndarray, first: int, last: int, family: str) -> tuple[int, int, float]:
+    """The stretch without the ordinary words around its notice, and the share of word pairs that
+    it has of the family's closest notice."""
+    pairs = ngram_hashes(words[first:last], 2).tolist()
+    similarity, own = max(((len(own.intersection(pairs)) / len(own), own) for name, own in PAIRS if name == family),
+                          key=lambda x: x[0])
+    held = [i for i, pair in enumerate(pairs) if pair in own]
+    return (first + held[0], min(first + held[-1] + 2, last), similarity) if held else (first, last, 0.0)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -144,11 +185,11 @@ def train_classifier(texts: list[str], copies: int = 60) -> Classifier:
 
 
 def find_licences(docs: DataFrame, sample: int = 400, least: float = 0.5, overlap: float = 0.6) -> DataFrame:
-    """Licence notices in documents (``doc_id``, ``text``), one row per paragraph that has one.
+    """Licence notices in documents (``doc_id``, ``text``), one row per notice.
 
-    Returns doc_id, paragraph (line, from 0), family, probability, similarity (share of a known
-    notice's word pairs that the stretch holds, for the closest notice), confirmed (similarity of
-    at least ``overlap``) and notice (the words).  Ordinary text is learned from ``sample``
+    Returns doc_id, paragraph (the line, from 0, on which the notice starts), family, probability,
+    similarity (share of a known notice's word pairs that the stretch holds, for the closest
+    notice), confirmed (similarity of at least ``overlap``) and notice (the words).  Ordinary text is learned from ``sample``
     documents picked by a hash of doc_id; all documents are scanned whole.
 
     Null and empty texts have no paragraphs.  Repeated rows are each scanned; other columns are
@@ -156,19 +197,15 @@ def find_licences(docs: DataFrame, sample: int = 400, least: float = 0.5, overla
     """
     texts = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text").limit(sample).collect()
     model = docs.sparkSession.sparkContext.broadcast(train_classifier([r.text for r in texts]))
-    known = [(family, set(ngram_hashes(word_hashes(notice), 2).tolist())) for family, notice in NOTICES]
 
     def scan(batches):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for paragraph, first, last, family, chance in model.value.scan(text or "", least):
-                    words, starts = place_words(text)
-                    pairs = set(ngram_hashes(words[first:last], 2).tolist())
-                    near = max(len(pairs & own) / len(own) for name, own in known if name == FAMILIES[family])
-                    notice = text.encode("utf-8", "surrogatepass")[starts[first]:starts[last] if last < len(starts) else None]
-                    rows.append((doc_id, paragraph, FAMILIES[family], chance, near, near >= overlap,
-                                 notice.decode("utf-8", "replace").strip()))
+                raw = (text or "").encode("utf-8", "surrogatepass")
+                for line, first, last, family, chance, near in model.value.scan(text or "", least):
+                    rows.append((doc_id, line, FAMILIES[family], chance, near, near >= overlap,
+                                 raw[first:last].decode("utf-8", "replace").strip()))
             yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "family", "probability", "similarity", "confirmed", "notice"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(

@@ -305,3 +305,16 @@ def test_licence_notices_are_found(spark):
     texts = [(i, make_text(i, 80)) for i in range(10, 60)] + [(i, f"{make_text(i, 30)}\n{own[1]}\n{make_text(i + 1, 30)}") for i, own in lines.items()]
     found = find_licences(make_docs(spark, texts + [(5, None), (6, "")])).where("confirmed").collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, own[0]) for i, own in lines.items()}
+
+
+def test_wrapped_and_neighbouring_licence_notices(spark):
+    wrapped = {1: ("bsd", "Redistribution and use in source and binary forms, with or without\n"
+                          "modification, are permitted provided that the following conditions are met:"),
+               2: ("gpl", "This program is free software: you can redistribute it and/or modify\n"
+                          "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation.")}
+    texts = [(i, make_text(i, 80)) for i in range(10, 60)] + [(i, f"{make_text(i, 30)}\n\n{own[1]}\n\n{make_text(i + 1, 30)}") for i, own in wrapped.items()]
+    texts += [(3, "Code is released under the MIT License. Text is licensed under CC BY-SA 4.0."),
+              (4, "Released under the\n\nMIT License.")]
+    found = find_licences(make_docs(spark, texts)).where("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "bsd"), (2, 2, "gpl"), (3, 0, "creative-commons"), (3, 0, "mit")]
+    assert {r.notice for r in found if r.doc_id == 1} == {wrapped[1][1]}
