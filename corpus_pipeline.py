@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents its predecessor kept and the folder of the tables,
 and returns the documents that it keeps, with the same columns; the last one returns the packed
-pieces.  Every stage's result is written before the next one starts, so a lost executor or a
+pieces with their token ids.  Every stage's result is written before the next one starts, so a lost executor or a
 restart costs one stage at most.
 """
 
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut and pack the mix into sequences of 1,024 tokens."""
-    return pack(docs, vocabulary_file()).drop("input_ids")
+    return pack(docs, vocabulary_file())
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricewright.llm.chat import chain_turns, format_trees, read_turns, unescape
 from pricewright.llm.components import connect
 from pricewright.llm.embeddings import group_vectors
@@ -89,6 +90,13 @@ def test_packed_ids_are_the_tokenizers(spark, vocabulary):
     assert pack(make_docs(spark, []), vocabulary).count() == 0
 
 
+def test_packed_sequences_can_be_read(spark, vocabulary):
+    docs = make_docs(spark, [(1, "one two three"), (2, None)])
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in rows) == [1, 2]
+    assert all(len(r.input_ids) == r.length and r.input_ids[-1] == 2 for r in rows)
+
+
 def test_conversations_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "\\[INST] \\\\</s>", "", None, " a\\", "[ROLE x [/ROLE] y", "x\n\n [REPLY]"]
     roles = ["user", "assistant", "tool </s>", None, "system", "user", "assistant"]
