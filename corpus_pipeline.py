@@ -8,7 +8,7 @@ restart costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.mixing import mixed_documents
@@ -29,9 +29,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = group_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, also where ids are missing or repeated."""
+    # Such an id does not name a document; a hash of id and text does, up to equal documents.
+    shared = stored(docs.groupBy(F.col("doc_id").alias("shared_id_")).count().where("count > 1 or shared_id_ is null")
+                    .select("shared_id_", F.lit(True).alias("shared_")), "shared-ids")
+    keyed = (docs.join(shared, docs.doc_id.eqNullSafe(shared.shared_id_), "left")
+             .withColumn("key_", F.when(F.col("shared_"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))))
+    later = (group_documents(keyed.select(F.col("key_").alias("doc_id"), "text")).where("doc_id != component_id")
+             .select(F.col("doc_id").alias("key_")))
+    kept = keyed.join(later, "key_", "left_anti")
+    # Texts without words are no copies of each other.
+    equal = F.coalesce(F.col("shared_") & F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    first = F.row_number().over(Window.partitionBy("key_").orderBy(*(others or ["key_"])))
+    once = kept.where(equal).withColumn("first_", first).where("first_ = 1")
+    return kept.where(~equal).select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

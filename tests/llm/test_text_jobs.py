@@ -176,6 +176,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert group_documents(make_docs(spark, [])).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d = (make_text(i, 60) for i in range(4))
+    texts = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (4, c + " end"), (None, d), (None, d), (5, None), (5, None), (6, " "), (None, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, make_docs(spark, texts), "")
+    assert kept.columns == make_docs(spark, []).columns
+    found = collections.Counter(r.text and r.text.removesuffix(" end") for r in kept.collect())
+    assert found == {a: 1, b: 1, c: 1, d: 1, None: 2, " ": 1, "": 1}
+    plain = make_docs(spark, [(7, a), (8, a), (9, b)])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, plain, "").collect()) == [7, 9]
+
+
 def test_parities_never_exceed_the_difference():
     draw = np.random.default_rng(4)
     for _ in range(50):
