@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .embeddings import group_vectors
+from .exact_search import find_best
 from .host_rules import judge_documents
 from .licences import find_licences
 from .mixing import mix
@@ -16,6 +17,7 @@ from .packing import pack
 from .quality_network import score_texts, train_network
 from .surrogates import replace_personal_data
 from .urls import judge_urls
+from .vectors import whole_numbers
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,10 @@ def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph of the documents that holds a licence notice, with its family."""
     return find_licences(_table(spark, data_dir, "documents"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by exact inner product, of every fiftieth vector among all vectors."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), whole_numbers(F.col("embedding")).alias("vector"))
+    return find_best(vectors, vectors.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")
