@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -43,9 +43,11 @@ def total_subtrees(tree: DataFrame, values: list[str]) -> DataFrame:
             "node", "parent", "depth", F.coalesce("children", F.lit(0)).alias("children"), "child",
             F.coalesce(out, F.lit(False)).alias("out"),
             *[(F.col(v) + F.coalesce(f"raked_{v}", F.lit(0))).alias(v) for v in values], *extras)
-        rounds.append(stored(raked, "contracted-tree"))
-        more, taken = rounds[-1].agg(F.count_if(F.col("children") > 0) > 0, F.count_if("out") > 0).first()
-        shortened.append(taken)
+        seen = Observation()
+        rounds.append(stored(raked.observe(seen, F.count_if(F.col("children") > 0).alias("inner"), F.count_if("out").alias("out")),
+                             "contracted-tree"))
+        more = seen.get["inner"] > 0
+        shortened.append(seen.get["out"] > 0)
         moved = rounds[-1].where("out").select(
             F.col("child.node").alias("node"), F.col("parent").alias("new_parent"),
             *[(F.col(v) + F.col(e)).alias(f"add_{v}") for v, e in zip(values, extras)])
