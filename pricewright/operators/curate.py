@@ -24,11 +24,11 @@ CURATED_COLUMNS = ITEM_COLUMNS + ["include"]
 _BASE = ["item_id", "title", "price", "category", "details"]
 
 
-def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
+def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Curate priced, well-formed rows (``item_id, title, description, features,
-    details, price DOUBLE, category``) into ``CURATED_COLUMNS``."""
+    details, price DOUBLE, category``) into ``CURATED_COLUMNS``, plus the raw columns ``keep``."""
     tokenizer = tokenizer or default_tokenizer()
-    base = [F.col(c) for c in _BASE]
+    base = [F.col(c) for c in [*_BASE, *keep]]
     staged = rows.select(*base, content_column(cfg).alias("_content"))
     text = F.when(F.length("_content") > cfg.min_chars,
                   compose_text(F.col("title"), truncate_chars(F.col("_content"), cfg.ceiling_chars)))
@@ -47,7 +47,7 @@ def curate_items(rows: DataFrame, tokenizer=None, cfg: CurationConfig = DEFAULT_
     token_count = F.when(F.col("include"), prompt_tokens).otherwise(F.lit(0))
     return staged.select("item_id", "title", "price", "category",
                          token_count.cast("int").alias("token_count"),
-                         "details", "prompt", "include")
+                         "details", "prompt", "include", *keep)
 
 
 def validated_rows(raw: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -56,8 +56,8 @@ def validated_rows(raw: DataFrame, cfg: CurationConfig = DEFAULT_CONFIG) -> Data
     return price_range_filter(parse_prices(malformed_row_filter(raw)), cfg)
 
 
-def included(curated: DataFrame) -> DataFrame:
-    return curated.where(F.col("include")).select(*ITEM_COLUMNS)
+def included(curated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return curated.where(F.col("include")).select(*ITEM_COLUMNS, *keep)
 
 
 def listed_rows(raw: DataFrame, categories: DataFrame) -> DataFrame:
@@ -75,10 +75,11 @@ def load_category(raw: DataFrame, category: str, tokenizer=None,
 
 
 def union_categories(raw: DataFrame, categories: DataFrame, tokenizer=None,
-                     cfg: CurationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Included items of every listed category in one pass, duplicates kept."""
+                     cfg: CurationConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Included items of every listed category in one pass, duplicates kept, with the raw
+    columns ``keep`` besides their own."""
     rows = validated_rows(listed_rows(raw, categories), cfg)
-    return included(curate_items(rows, tokenizer, cfg))
+    return included(curate_items(rows, tokenizer, cfg, keep), keep)
 
 
 def curate_exploratory(raw: DataFrame, category: str, tokenizer=None,

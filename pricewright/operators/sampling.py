@@ -143,8 +143,9 @@ def _sampled_cutoffs(slotted: DataFrame, cfg: CurationConfig) -> DataFrame:
     while short:
         rounds += 1
         factor = F.lit(float(WIDEN_FACTOR) ** rounds)
+        # A bound of zero would stay zero.
         wider = bounds.where(F.col("slot").isin(short)).select(
-            "slot", (F.col("t") * factor).alias("t"))
+            "slot", (F.greatest("t", F.lit(1e-12)) * factor).alias("t"))
         refill = _candidates(narrow, wider)
         cand = (cand.where(~F.col("slot").isin(short)).unionByName(refill)
                     .checkpoint(eager=True))

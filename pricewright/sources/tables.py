@@ -25,7 +25,10 @@ RAW_COLUMNS = {
     "price": T.StringType(),
     "file_id": T.LongType(),
     "loaded_at": T.TimestampType(),
+    "parent_asin": T.StringType(),
 }
+# What curation reads.
+ITEM_SOURCE = ("item_id", "title", "description", "features", "details", "price", "category")
 RAW_SCHEMA = T.StructType([T.StructField(k, v) for k, v in RAW_COLUMNS.items()])
 
 MANIFEST_COLUMNS = {
@@ -92,8 +95,7 @@ def read_raw(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 
     A table without ``item_id`` gets ids from ``with_item_ids``, at the price of a
     shuffle in every job; ``import_json_lines`` stores them once."""
-    wanted = list(columns) if columns else ["item_id", "title", "description", "features",
-                                            "details", "price", "category"]
+    wanted = list(columns or ITEM_SOURCE)
     table = spark.read.parquet(table_path(data_dir, "product_meta"))
     if "item_id" in wanted and "item_id" not in table.columns:
         table = with_item_ids(table.select(*[c for c in RAW_COLUMNS if c in table.columns]))
