@@ -8,12 +8,13 @@ each time need few of its columns.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, CurationConfig
-from ..operators import ordering, profile, sampling
+from ..operators import ordering, profile, release, sampling
 from ..operators.curate import listed_rows
 from ..session import ensure_checkpoint_dir, scratch_dir, stored
 from ..sources.sinks import export_frame
@@ -200,6 +201,34 @@ def statistics_report(spark: SparkSession, data_dir: str, name: str = "Dataset",
     return profile.statistics_report(items, name)
 
 
+def run_reports(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    """The statistics reports of one whole run: dataset, line_no, label and value for the raw (curated),
+    balanced, training and test sets."""
+    items = stored(curated_items(spark, data_dir, tokenizer, cfg).select("item_id", "price", "category", "token_count"), "report-items")
+    balanced = stored(sampling.balance(items, cfg), "report-balanced")
+    split = stored(ordering.train_test_split(balanced, cfg), "report-split")
+    sets = {"Raw Dataset": items, "Balanced Dataset": balanced, "Training Set": split.where("split = 'train'"),
+            "Test Set": split.where("split = 'test'")}
+    reports = [profile.statistics_report(df, name).select(F.lit(name).alias("dataset"), "*") for name, df in sets.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def refresh_dataset(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-01 00:00:00+00:00", out_dir: str | None = None,
+                    cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
+    """The export after new rows have arrived, with the test set of the release made at ``cutoff``.
+
+    The earlier release is made from the rows loaded before ``cutoff`` and kept as it is; the new
+    one is written by split below ``out_dir``, replacing what is there, and read back.
+    """
+    items = stored(curated_items(spark, data_dir, tokenizer, cfg, keep=("loaded_at",)), "curated-items")
+    before = items.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
+    earlier = stored(export_frame(ordering.train_test_split(sampling.balance(before, cfg), cfg), cfg), "earlier-release")
+    target = out_dir or os.path.join(scratch_dir(spark, "refresh"), "export")
+    new = release.refresh(items, earlier, cfg)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(target)
+    return spark.read.schema(new.schema).parquet(target).select(*new.columns)
+
+
 def run_summary(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
     split = split_items(spark, data_dir, tokenizer, cfg)
     train = F.col("split") == "train"
