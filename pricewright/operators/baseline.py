@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.draws import uniform
 from ..session import stored
 
 #: The most frequent words are looked at; a word in a fifth of all texts is always among them.
@@ -38,7 +39,7 @@ def text_features(items: DataFrame) -> DataFrame:
 
 def fit_log_prices(rows: DataFrame, name: str):
     """A function that adds column ``name``, the predicted log price, to rows like these."""
-    chosen = UnivariateFeatureSelector(featuresCol="word_flags", outputCol=f"{name}_words", labelCol="log_price", selectionMode="fwe")
+    chosen = UnivariateFeatureSelector(featuresCol="word_flags", outputCol=f"{name}_words", labelCol="tested_price", selectionMode="fwe")
     chosen = chosen.setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(0.01).fit(rows)
     joined = VectorAssembler(inputCols=["category_flags", f"{name}_words"], outputCol=f"{name}_flags")
     model = LinearRegression(featuresCol=f"{name}_flags", labelCol="log_price", predictionCol=name, solver="normal", regParam=0.01)
@@ -55,6 +56,8 @@ def predict_prices(items: DataFrame, folds: int = 5) -> DataFrame:
     items there are no rows.
     """
     dealt = items.select("item_id", "category", "price", "text", F.log("price").alias("log_price"),
+                         # The test of a word fails if it explains prices exactly, which a little noise prevents.
+                         (F.log("price") + uniform(0, "noise", F.col("item_id")) / 1000).alias("tested_price"),
                          fold_of(F.col("category"), F.col("parent_asin"), folds).alias("fold"))
     dealt = stored(dealt, "dealt-items")
     sizes = {r.fold: r["count"] for r in dealt.groupBy("fold").count().collect()}
