@@ -27,7 +27,7 @@ _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})
 PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join([
     r"[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",                           # e-mail
     r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",                                                      # access key
-    _NAMED + r"(?:\"(?:[^\"\\\r\n]|\\.){6,200}+(?=\")|'[^'\r\n]{6,200}+(?=')|[\"']?[^\s\"]{6,}+)",  # named secret
+    _NAMED + r"(?:\"(?:[^\"\\\r\n]|\\.){6,}+(?=\")|'[^'\r\n]{6,}+(?=')|[\"']?[^\s\"]{6,}+)",  # named secret
     r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",                                            # IPv4 address
     r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",                                            # payment card
     r"(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",                  # telephone, 3-3-4
@@ -36,10 +36,15 @@ PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join([
     r"(?=\(?0[1-9](?:[ )/-]{0,3}\d){7})(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-]{1,3})\d{3,8}(?:[ -]\d{2,5}){0,2}(?!\d)",  # area code
     _NAME,                                                                                   # name after a title
 ]) + ")"
-#: Characters are exchanged within these sets.
-_PLAIN = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-          "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
-_SECRET = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
+#: Characters are exchanged within these sets: digits, then vowels and consonants of the Latin, accented
+#: Latin, Cyrillic and Greek alphabets.
+_LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz"]
+_OTHER = ["àáâãäåæèéêëìíîïòóôõöøùúûüœ", "çñčďğłńňřśşšťýžźż", "аеёиіїоуыэюяє", "бвгґджзйклмнпрстфхцчшщъь",
+          "αάεέηήιίοόυύωώ", "βγδζθκλμνξπρστφχψ"]
+_PLAIN = ["0123456789", *_LATIN, *map(str.upper, _LATIN), *_OTHER, *map(str.upper, _OTHER)]
+#: In secrets, the letters of hexadecimal numbers stay such letters, and symbols are exchanged too.
+_SECRET = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", *_OTHER, *map(str.upper, _OTHER),
+           "!#$%&*+-=?@^_~"]
 
 
 def may_hold_values(text: Column) -> Column:
@@ -78,14 +83,21 @@ def describe_values(values: DataFrame) -> DataFrame:
 
 
 def _shift(text: Column, digest: Column, sets: list[str]) -> Column:
-    """Move each character within its set by a byte of the digest."""
+    """Move each character within its set by a byte of the digest; a letter of another script among
+    the 16 of its row in Unicode."""
+    def near(c: Column, by: Column) -> Column:
+        code = F.ascii(c)
+        other = F.decode(F.unhex(F.lpad(F.hex(code - code % 16 + (code + by) % 16), 4, "0")), "UTF-16BE")
+        return F.when(other.rlike(r"^\p{L}\z"), other).otherwise(c)
+
     def move(c: Column, i: Column) -> Column:
         by = F.conv(F.substring(digest, (i % 32) * 2 + 1, F.lit(2)), 16, 10).cast("int")
         moved = F.when(F.lit(False), c)
         for s in sets:
             at = F.instr(F.lit(s), c)
             moved = moved.when(at > 0, F.substring(F.lit(s), (at + by) % len(s) + 1, F.lit(1)))
-        return moved.otherwise(c)
+        # Row numbers of four digits reach all letters but rare historic ones.
+        return moved.when(c.rlike(r"^[\p{L}&&[\x{80}-\x{FFFF}]]\z"), near(c, by)).otherwise(c)
 
     return F.array_join(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), move), "")
 
@@ -105,7 +117,7 @@ def _check_digit(digits: Column) -> Column:
 def draw_surrogates(cores: DataFrame, key: str) -> DataFrame:
     """Add ``surrogate`` to (kind, core, attempt), by a digest of these and the key."""
     digest, core, kind = F.col("digest"), F.col("core"), F.col("kind")
-    # Short names and addresses run out of replacements; later attempts are longer.
+    # Short values run out of replacements, and some hold nothing to exchange; later attempts are longer.
     longer = F.repeat(F.lit("e"), F.greatest(F.col("attempt") - 3, F.lit(0)).cast("int"))
     octet = lambda i: F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int")
     account = F.substring(_shift(core, digest, _PLAIN), 2, 99)
@@ -114,7 +126,7 @@ def draw_surrogates(cores: DataFrame, key: str) -> DataFrame:
     surrogate = (
         F.when(kind == "email", F.concat(_shift(F.concat(longer, local), digest, _PLAIN), F.lit("@"),
                                          _shift(F.substring_index(domain, ".", 1), F.reverse(digest), _PLAIN), F.lit(".example.com")))
-        .when(kind == "secret", _shift(core, digest, _SECRET))
+        .when(kind == "secret", _shift(F.concat(longer, core), digest, _SECRET))
         .when(kind == "address", F.concat_ws(".", (octet(0) % 223 + 1).cast("string"), *[octet(i).cast("string") for i in (1, 2, 3)]))
         .when(kind == "card", F.concat(card, _check_digit(card)))
         .when(kind == "phone", _shift(core, digest, _PLAIN))

@@ -337,3 +337,16 @@ def test_wrapped_and_neighbouring_licence_notices(spark):
     found = find_licences(make_docs(spark, texts)).where("confirmed").collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "bsd"), (2, 2, "gpl"), (3, 0, "creative-commons"), (3, 0, "mit")]
     assert {r.notice for r in found if r.doc_id == 1} == {wrapped[1][1]}
+
+
+def test_values_without_ascii_letters_are_replaced(spark):
+    # Made-up secrets and names; the loop that draws surrogates must end for all of them.
+    texts = ["password: ********", "password: пароль", "token = ((((((((", "Herr Müller kam. Müller ging.", "Mr Γιώργος left",
+             "Frau 田中太郎 kam", 'secret: "' + "many words " * 40 + '"']
+    got = {r.doc_id: r.text for r in replace_personal_data(make_docs(spark, enumerate(texts)), "key").collect()}
+    for i, shown in enumerate(["********", "пароль", "= ((((((((", "Müller", "Γιώργος", "many words"]):
+        assert shown not in got[i if i < 5 else 6]
+    for run in ("üll", "ιώρ", "парол"):
+        assert not any(run in text for text in got.values())
+    first, second = re.findall(r"(\w+) kam\. (\w+) ging", got[3])[0]
+    assert first == second and got[4].startswith("Mr ") and re.search(r"[Ͱ-Ͽ]{5}", got[4])
