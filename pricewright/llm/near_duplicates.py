@@ -5,7 +5,8 @@ of many cells, and a cell holds the XOR of its shingles.  Two sketches differ in
 many cells as the sets differ in shingles.  Sets similar enough differ in few shingles, so
 among the cells of a document, taken in one fixed order, the first few must hold one that
 the other document has too (the pigeonhole principle).  Joining on those cells, separately for
-each band of sizes, misses no similar pair.  Of the pairs found, those whose sketches of
+each band of sizes, misses no similar pair.  If the first common cell comes late in the order, the
+cells before it already differ too much, and the pair is passed over.  Of the pairs found, those whose sketches of
 parity bits differ in more bits than the sets may differ in shingles are dropped, and the
 whole sets confirm the rest.
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -26,7 +27,7 @@ from .components import connect
 from .shingles import mix, shingle_set
 
 #: Size bands start at 1, 4, 16, ...; a set near the upper edge also joins the next band.  A
-#: sketch has at least 64 cells for each shingle of the largest set of its band.
+#: sketch has 2 ** 24 cells for each shingle of the largest set of its band, so shingles hardly meet.
 BAND = 4
 #: Shingle counts are kept in so many hashed counters, 4 MB for each task.
 COUNTERS = 1 << 22
@@ -106,53 +107,66 @@ def count_shingles(sets: DataFrame) -> np.ndarray:
     partial = sets.select("shingles").where("shingles is not null").mapInArrow(count, "counts binary")
     summed = partial.repartition(8).mapInArrow(add, "counts binary").repartition(1).mapInArrow(add, "counts binary")
     with small_batches(sets.sparkSession):
-        return np.frombuffer(summed.collect()[0].counts, np.uint32)
+        total = np.frombuffer(summed.collect()[0].counts, np.uint32)
+    # Eight steps for each doubling are enough for an order.
+    return np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint8)
 
 
-def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
-    """Join keys of a set: for each band that a similar set can lie in, the first cells of
-    its sketch.
+def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of a set and their places: for each band that a similar set can lie in, the first
+    cells of its sketch.
 
-    Sets of a and b shingles with Jaccard similarity t or more differ in at most
-    (a + b) * (1 - t) / (1 + t) shingles, and b is at most a / t.
+    A set of n shingles has at least ``threshold * n`` in common with a similar one, so it differs in
+    at most the rest of its cells.  One more is taken for a cell where shingles of both sets met.
     """
     size = len(shingles)
-    differ = int(size * (1 - threshold) / threshold + 1e-9)
+    differ = int(size * (1 - threshold) + 1e-9) + 1
     band = int(np.log(size + 0.5) / np.log(BAND))
     bands = [band] + ([band + 1] if size / threshold >= BAND ** (band + 1) - 1e-9 else [])
     keys = []
     for b in bands:
         # The leading bits of a shingle name its cell, so sorted shingles lie in order of cells.
-        cell = shingles >> np.uint64(48 - max(16, 6 + 2 * (b + 1)))
+        cell = shingles >> np.uint64(max(0, 24 - 2 * (b + 1)))
         new = np.ones(size, bool)
         np.not_equal(cell[1:], cell[:-1], out=new[1:])
         starts = np.flatnonzero(new)
         held = np.bitwise_xor.reduceat(shingles, starts)
-        common = np.minimum(counts[(held % np.uint64(COUNTERS)).astype(np.int64)], (1 << 24) - 1).astype(np.uint64)
+        common = counts[(held % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
         spread = mix(held + (cell[starts] << np.uint64(16)) + np.uint64(b))
-        rank = (common << np.uint64(40)) | (spread >> np.uint64(24))
-        keys.append(spread[np.argpartition(rank, differ)[:differ + 1]] if differ + 1 < len(rank) else spread)
-    return np.concatenate(keys)
+        rank = (common << np.uint64(56)) | (spread >> np.uint64(8))
+        first = np.argpartition(rank, differ)[:differ + 1] if differ + 1 < len(rank) else np.arange(len(rank))
+        keys.append(spread[first[np.argsort(rank[first])]])
+    return np.concatenate(keys), np.concatenate([np.arange(len(k), dtype=np.int32) for k in keys])
+
+
+def may_link(a_size: Column, a_place: Column, b_size: Column, b_place: Column, threshold: float) -> Column:
+    """Whether two sets can be similar whose first common cell has these places in their orders."""
+    common = (a_size + b_size) * (threshold / (1 + threshold)) - 1e-6
+    return (a_place <= a_size - common + 1) & (b_place <= b_size - common + 1)
 
 
 def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
-    """(cell, set_id, size, low) for all join keys that two or more sets have; ``low`` is the
-    smallest set id with that key."""
+    """(cell, set_id, size, place, low) for all join keys that two or more sets have.
+
+    ``low`` is the set in whose order the key comes first.  It has the fewest rare shingles, so of
+    many near copies it is the one most like all others."""
     counts = sets.sparkSession.sparkContext.broadcast(count_shingles(sets))
 
     def emit(batches):
         for batch in batches:
             keys = [first_cells(unpack_set(packed.as_py()), counts.value, threshold) for packed in batch["shingles"]]
             if keys:
-                ids, sizes = [np.repeat(batch[c].to_numpy(), [len(k) for k in keys]) for c in ("set_id", "n_shingles")]
-                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids), pa.array(sizes)],
-                                      ["cell", "set_id", "size"])
+                ids, sizes = [np.repeat(batch[c].to_numpy(), [len(k) for k, _ in keys]) for c in ("set_id", "n_shingles")]
+                yield pa.record_batch([pa.array(np.concatenate([k for k, _ in keys]).view(np.int64)), pa.array(ids),
+                                       pa.array(sizes.astype(np.int32)), pa.array(np.concatenate([p for _, p in keys]))],
+                                      ["cell", "set_id", "size", "place"])
 
     keys = sets.where("shingles is not null").select("set_id", "n_shingles", "shingles").mapInArrow(
-        emit, "cell long, set_id long, size long")
+        emit, "cell long, set_id long, size int, place int")
     same = Window.partitionBy("cell")
-    return stored_in_batches(keys.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
-                  .where("low < high").select("cell", "set_id", "size", "low"), "shared-cells")
+    return stored_in_batches(keys.withColumn("low", F.min(F.struct("place", "set_id", "size")).over(same))
+                             .withColumn("mixed", F.min("set_id").over(same) < F.max("set_id").over(same)).where("mixed")
+                             .select("cell", "set_id", "size", "place", "low"), "shared-cells")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, column: str, test, purpose: str) -> DataFrame:
@@ -200,21 +214,22 @@ def group_documents(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
     """
     sets = stored_in_batches(build_sets(docs, n), "shingle-sets")
     cells = share_cells(sets, threshold)
-    star = stored(cells.where("set_id != low").select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct(),
-                  "candidate-links")
+    star = stored(cells.where("set_id != low.set_id")
+                  .where(may_link(F.col("size"), F.col("place"), F.col("low.size"), F.col("low.place"), threshold))
+                  .select(F.col("set_id").alias("a"), F.col("low.set_id").alias("b")).distinct(), "candidate-links")
     links = confirm(star, sets, threshold)
     groups = connect(links)
 
     # Cells that still hold sets of different groups: compare these across groups.
     grouped = (cells.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("cell", "set_id", "size", F.coalesce("component", "set_id").alias("group")))
+               .select("cell", "set_id", "size", "place", F.coalesce("component", "set_id").alias("group")))
     same = Window.partitionBy("cell")
     mixed = stored(grouped.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same))
-                   .where("low < high").select("cell", "set_id", "size", "group"), "mixed-cells")
-    left, right = [mixed.select("cell", F.col("set_id").alias(x), F.col("group").alias(f"{x}_group"), F.col("size").alias(f"{x}_size"))
-                   for x in "ab"]
+                   .where("low < high").select("cell", "set_id", "size", "place", "group"), "mixed-cells")
+    left, right = [mixed.select("cell", F.col("set_id").alias(x), F.col("group").alias(f"{x}_group"), F.col("size").alias(f"{x}_size"),
+                                F.col("place").alias(f"{x}_place")) for x in "ab"]
     across = (left.join(right, "cell").where("a_group < b_group")
-              .where(F.least("a_size", "b_size") >= threshold * F.greatest("a_size", "b_size") - 1e-6)
+              .where(may_link(F.col("a_size"), F.col("a_place"), F.col("b_size"), F.col("b_place"), threshold))
               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
               .join(star, ["a", "b"], "left_anti"))
     across = stored(across, "candidate-links")
