@@ -68,7 +68,6 @@ def test_packed_ids_are_the_tokenizers(spark, vocabulary):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     texts = [(1, None), (2, ""), (3, "a  \n b   <|endoftext|>\n\n it's"), (4, make_text(1, 900)), (4, "same id"), (5, "é ñ 漢字 \x00")]
     rows = pack(make_docs(spark, texts), vocabulary, size=64).collect()
     assert all(r.length == len(r.input_ids) <= 64 for r in rows)
