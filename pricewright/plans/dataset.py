@@ -52,9 +52,14 @@ def slot_range_filter(spark: SparkSession, data_dir: str, cfg: CurationConfig =
 
 
 def _priced_items(spark: SparkSession, data_dir: str, tokenizer, cfg: CurationConfig) -> DataFrame:
-    """The curated set's ids, prices and categories, stored for jobs that read them twice."""
+    """The curated set without its texts, stored for jobs that read it several times."""
     items = curated_items(spark, data_dir, tokenizer, cfg)
-    return stored(items.select("item_id", "price", "category"), "priced-items")
+    return stored(items.select("item_id", "price", "category", "token_count"), "priced-items")
+
+
+def _priced_split(spark: SparkSession, data_dir: str, tokenizer, cfg: CurationConfig) -> DataFrame:
+    """``split_items`` without texts."""
+    return ordering.train_test_split(sampling.balance(_priced_items(spark, data_dir, tokenizer, cfg), cfg), cfg)
 
 
 def slot_passthrough(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
@@ -66,8 +71,7 @@ def category_weights(spark: SparkSession, data_dir: str, cfg: CurationConfig = D
 
 
 def weighted_slot_sample(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
-    items = materialized_items(spark, data_dir, tokenizer, cfg)
-    return sampling.weighted_slot_sample(items, cfg)
+    return sampling.weighted_slot_sample(_priced_items(spark, data_dir, tokenizer, cfg), cfg)
 
 
 def balance(spark: SparkSession, data_dir: str, tokenizer=None,
@@ -76,21 +80,21 @@ def balance(spark: SparkSession, data_dir: str, tokenizer=None,
 
 
 def balanced_slot_counts(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
-    return sampling.balanced_slot_counts(balanced_items(spark, data_dir, tokenizer, cfg))
+    return sampling.balanced_slot_counts(sampling.balance(_priced_items(spark, data_dir, tokenizer, cfg), cfg))
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
-    shuffled = ordering.seeded_shuffle(balanced_items(spark, data_dir, tokenizer, cfg), cfg)
+    shuffled = ordering.seeded_shuffle(sampling.balance(_priced_items(spark, data_dir, tokenizer, cfg), cfg), cfg)
     return shuffled.select("item_id", "position")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
-    return split_items(spark, data_dir, tokenizer, cfg).select("item_id", "split", "position", "price", "category")
+    return _priced_split(spark, data_dir, tokenizer, cfg).select("item_id", "split", "position", "price", "category")
 
 
 def head_sample(spark: SparkSession, data_dir: str, n: int = 250,
                 cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
-    return ordering.head_sample(split_items(spark, data_dir, tokenizer, cfg), cfg, n) \
+    return ordering.head_sample(_priced_split(spark, data_dir, tokenizer, cfg), cfg, n) \
                    .select("item_id", "position", "price")
 
 
@@ -103,7 +107,7 @@ def item_at_position(spark: SparkSession, data_dir: str, k: int = 398_000,
 def test_sample_price_histogram(spark: SparkSession, data_dir: str, n: int = 250,
                                 cfg: CurationConfig = DEFAULT_CONFIG, lo: float = 0,
                                 hi: float = 990, step: float = 10, tokenizer=None) -> DataFrame:
-    sample = ordering.head_sample(split_items(spark, data_dir, tokenizer, cfg), cfg, n)
+    sample = ordering.head_sample(_priced_split(spark, data_dir, tokenizer, cfg), cfg, n)
     return profile.histogram(sample, "price", lo, hi, step,
                              {"price_avg": F.avg("price"), "price_max": F.max("price")})
 
@@ -172,7 +176,8 @@ def build_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _labeled_sets(spark: SparkSession, data_dir: str, tokenizer, cfg: CurationConfig):
-    items = materialized_items(spark, data_dir, tokenizer, cfg)
+    """The curated and balanced sets and the split of one run, without texts."""
+    items = _priced_items(spark, data_dir, tokenizer, cfg)
     balanced = sampling.balance(items, cfg)
     split = ordering.train_test_split(balanced, cfg)
     return items, balanced, split
@@ -204,9 +209,8 @@ def statistics_report(spark: SparkSession, data_dir: str, name: str = "Dataset",
 def run_reports(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
     """The statistics reports of one whole run: dataset, line_no, label and value for the raw (curated),
     balanced, training and test sets."""
-    items = stored(curated_items(spark, data_dir, tokenizer, cfg).select("item_id", "price", "category", "token_count"), "report-items")
-    balanced = stored(sampling.balance(items, cfg), "report-balanced")
-    split = stored(ordering.train_test_split(balanced, cfg), "report-split")
+    items, balanced, split = _labeled_sets(spark, data_dir, tokenizer, cfg)
+    split = stored(split, "report-split")
     sets = {"Raw Dataset": items, "Balanced Dataset": balanced, "Training Set": split.where("split = 'train'"),
             "Test Set": split.where("split = 'test'")}
     reports = [profile.statistics_report(df, name).select(F.lit(name).alias("dataset"), "*") for name, df in sets.items()]
@@ -230,7 +234,7 @@ def refresh_dataset(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-0
 
 
 def run_summary(spark: SparkSession, data_dir: str, cfg: CurationConfig = DEFAULT_CONFIG, tokenizer=None) -> DataFrame:
-    split = split_items(spark, data_dir, tokenizer, cfg)
+    split = _priced_split(spark, data_dir, tokenizer, cfg)
     train = F.col("split") == "train"
     return split.agg(F.count_if(train).alias("n_train"),
                      F.count_if(F.col("split") == "test").alias("n_test"),

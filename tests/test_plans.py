@@ -92,3 +92,13 @@ def test_shuffle_and_split_run_no_job_until_used(spark):
         assert list(tracker.getJobIdsForGroup("plan-only")) == []
     finally:
         spark.sparkContext.setJobGroup("", "")
+
+
+@pytest.mark.parametrize("job", [dataset.weighted_slot_sample, dataset.balanced_slot_counts, dataset.seeded_shuffle,
+                                 dataset.train_test_split, dataset.run_summary, dataset.stage_counts])
+def test_jobs_without_texts_store_none(spark, monkeypatch, job):
+    columns = []
+    keep = dataset.stored
+    monkeypatch.setattr(dataset, "stored", lambda df, purpose: columns.extend(df.columns) or keep(df, purpose))
+    job(spark, data_dir("sf0.001"))
+    assert columns and not {"prompt", "title", "details"} & set(columns)
