@@ -26,6 +26,9 @@ RAW_COLUMNS = {
     "file_id": T.LongType(),
     "loaded_at": T.TimestampType(),
     "parent_asin": T.StringType(),
+    "store": T.StringType(),
+    "average_rating": T.DoubleType(),
+    "rating_number": T.LongType(),
 }
 # What curation reads.
 ITEM_SOURCE = ("item_id", "title", "description", "features", "details", "price", "category")

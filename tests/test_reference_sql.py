@@ -5,9 +5,9 @@ import pytest
 from compare import diff, duck
 from conftest import data_dir
 from pricewright.config import CurationConfig
-from pricewright.plans import dataset, deliveries, items, prices, raw, sqlparts, text
+from pricewright.plans import dataset, deliveries, insight, items, prices, raw, sqlparts, text
 
-MODULES = [raw, text, items, dataset, deliveries, prices]
+MODULES = [raw, text, items, dataset, deliveries, prices, insight]
 
 
 def pairs():
