@@ -26,9 +26,9 @@ from .batches import small_batches, stored_in_batches
 from .components import connect
 from .shingles import mix, shingle_set
 
-#: Size bands start at 1, 4, 16, ...; a set near the upper edge also joins the next band.  A
+#: Size bands start at 1, 16, 256, ...; a set near the upper edge also joins the next band.  A
 #: sketch has 2 ** 24 cells for each shingle of the largest set of its band, so shingles hardly meet.
-BAND = 4
+BAND = 16
 #: Shingle counts are kept in so many hashed counters, 4 MB for each task.
 COUNTERS = 1 << 22
 
@@ -126,7 +126,7 @@ def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> t
     keys = []
     for b in bands:
         # The leading bits of a shingle name its cell, so sorted shingles lie in order of cells.
-        cell = shingles >> np.uint64(max(0, 24 - 2 * (b + 1)))
+        cell = shingles >> np.uint64(max(0, 24 - 4 * (b + 1)))
         new = np.ones(size, bool)
         np.not_equal(cell[1:], cell[:-1], out=new[1:])
         starts = np.flatnonzero(new)
@@ -164,8 +164,11 @@ def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
     keys = sets.where("shingles is not null").select("set_id", "n_shingles", "shingles").mapInArrow(
         emit, "cell long, set_id long, size int, place int")
     same = Window.partitionBy("cell")
+    # A key that comes too late even for the smallest possible partner brings no link.
+    partner = F.greatest(F.min("size").over(same), F.ceil(threshold * F.col("size") - 1e-6))
     return stored_in_batches(keys.withColumn("low", F.min(F.struct("place", "set_id", "size")).over(same))
-                             .withColumn("mixed", F.min("set_id").over(same) < F.max("set_id").over(same)).where("mixed")
+                             .withColumn("mixed", F.min("set_id").over(same) < F.max("set_id").over(same)).withColumn("partner", partner)
+                             .where("mixed").where(may_link(F.col("size"), F.col("place"), F.col("partner"), F.lit(0), threshold))
                              .select("cell", "set_id", "size", "place", "low"), "shared-cells")
 
 
