@@ -7,10 +7,9 @@ effect is beyond chance.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import (CountVectorizer, OneHotEncoder, StringIndexer, UnivariateFeatureSelector,
-                                VectorAssembler)
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import (CountVectorizer, OneHotEncoder, SQLTransformer, StringIndexer,
+                                UnivariateFeatureSelector, VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from ..session import stored
 
 #: The most frequent words are looked at; a word in a fifth of all texts is always among them.
 VOCABULARY = 1000
+#: Items from which on words are tested for an effect.
+LEAST_TESTED = 20
 
 
 def fold_of(category: Column, product: Column, folds: int) -> Column:
@@ -27,24 +28,38 @@ def fold_of(category: Column, product: Column, folds: int) -> Column:
     return F.pmod(F.xxhash64(category, product), F.lit(folds)).cast("int")
 
 
-def text_features(items: DataFrame) -> DataFrame:
-    """``items`` with the vectors ``word_flags`` and ``category_flags``; prices are not looked at."""
-    words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
-    worded = items.withColumn("words", words)
-    counted = CountVectorizer(inputCol="words", outputCol="word_flags", vocabSize=VOCABULARY, binary=True).fit(worded).transform(worded)
-    indexed = StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep").fit(counted).transform(counted)
-    flags = OneHotEncoder(inputCol="category_index", outputCol="category_flags", dropLast=False, handleInvalid="keep")
-    return flags.fit(indexed).transform(indexed).drop("words", "text", "category_index")
+def deal_items(items: DataFrame, folds: int) -> DataFrame:
+    """The columns that fitting needs, with log prices and the fold of each item's product."""
+    return items.select("item_id", "category", "price", "text", F.log("price").alias("log_price"),
+                        # The test of a word fails if it explains prices exactly, which a little noise prevents.
+                        (F.log("price") + uniform(0, "noise", F.col("item_id")) / 1000).alias("tested_price"),
+                        fold_of(F.col("category"), F.col("parent_asin"), folds).alias("fold"))
+
+
+def text_stages() -> list:
+    """Steps that make the vectors ``word_flags`` and ``category_flags``; prices are not looked at."""
+    words = r"array_distinct(filter(split(lower(text), '[^\\p{L}\\p{N}]+'), w -> w != ''))"
+    return [SQLTransformer(statement=f"SELECT *, {words} AS found FROM __THIS__"),
+            # A text without words has one of its own, so that there is always a vocabulary.
+            SQLTransformer(statement="SELECT *, if(size(found) > 0, found, array('')) AS words FROM __THIS__"),
+            CountVectorizer(inputCol="words", outputCol="word_flags", vocabSize=VOCABULARY, binary=True),
+            StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep"),
+            OneHotEncoder(inputCol="category_index", outputCol="category_flags", dropLast=False, handleInvalid="keep")]
+
+
+def text_features(items: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(items).drop("found", "words", "text", "category_index")
 
 
-def fit_log_prices(rows: DataFrame, name: str):
-    """A function that adds column ``name``, the predicted log price, to rows like these."""
+def price_stages(name: str, rows: int) -> list:
+    """Steps that add ``name``, the predicted log price; ``rows`` is how many they are fitted to.
+    A handful of items can't tell words apart, so their model knows the category alone."""
     chosen = UnivariateFeatureSelector(featuresCol="word_flags", outputCol=f"{name}_words", labelCol="tested_price", selectionMode="fwe")
-    chosen = chosen.setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(0.01).fit(rows)
-    joined = VectorAssembler(inputCols=["category_flags", f"{name}_words"], outputCol=f"{name}_flags")
+    chosen = chosen.setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(0.01)
+    tested = rows >= LEAST_TESTED
+    joined = VectorAssembler(inputCols=["category_flags", *([f"{name}_words"] if tested else [])], outputCol=f"{name}_flags")
     model = LinearRegression(featuresCol=f"{name}_flags", labelCol="log_price", predictionCol=name, solver="normal", regParam=0.01)
-    model = model.fit(joined.transform(chosen.transform(rows)))
-    return lambda df: model.transform(joined.transform(chosen.transform(df))).drop(f"{name}_words", f"{name}_flags")
+    return [*([chosen] if tested else []), joined, model]
 
 
 def predict_prices(items: DataFrame, folds: int = 5) -> DataFrame:
@@ -55,19 +70,23 @@ def predict_prices(items: DataFrame, folds: int = 5) -> DataFrame:
     ``predicted`` is in dollars, above 0, and null only if the other folds are empty.  Without
     items there are no rows.
     """
-    dealt = items.select("item_id", "category", "price", "text", F.log("price").alias("log_price"),
-                         # The test of a word fails if it explains prices exactly, which a little noise prevents.
-                         (F.log("price") + uniform(0, "noise", F.col("item_id")) / 1000).alias("tested_price"),
-                         fold_of(F.col("category"), F.col("parent_asin"), folds).alias("fold"))
-    dealt = stored(dealt, "dealt-items")
-    sizes = {r.fold: r["count"] for r in dealt.groupBy("fold").count().collect()}
-    served = [fold for fold in sizes if sum(sizes.values()) > sizes[fold]]
-    if not served:
+    dealt = stored(deal_items(items, folds), "dealt-items")
+    if dealt.isEmpty():
         return dealt.select("item_id", "fold", "price", F.lit(None).cast("double").alias("predicted"))
-    rows = stored(text_features(dealt), "text-features")
+    return cross_fit(stored(text_features(dealt, Pipeline(stages=text_stages()).fit(dealt)), "text-features"))
+
+
+def cross_fit(rows: DataFrame) -> DataFrame:
+    """``predict_prices`` for stored items that have their ``text_features``."""
+    sizes = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
+    others = {fold: sum(sizes.values()) - size for fold, size in sizes.items()}
+    served = [fold for fold in others if others[fold]]
+    if not served:
+        return rows.select("item_id", "fold", "price", F.lit(None).cast("double").alias("predicted"))
     predicted = rows
     for fold in served:
-        predicted = fit_log_prices(rows.where(F.col("fold") != fold), f"log_{fold}")(predicted)
+        model = Pipeline(stages=price_stages(f"log_{fold}", others[fold])).fit(rows.where(F.col("fold") != fold))
+        predicted = model.transform(predicted).drop(f"log_{fold}_words", f"log_{fold}_flags")
     predicted = stored(predicted.drop("word_flags", "category_flags"), "log-predictions")
     # The regression aims at the mean log price; the error that counts is least around the median.
     others = {f: F.when(F.col("fold") != f, F.col("log_price")) for f in served}

@@ -8,9 +8,14 @@ import statistics
 
 import pytest
 
+from conftest import data_dir
+from pyspark.ml import PipelineModel
+
 from pricewright.operators import comparables
 from pricewright.operators.baseline import predict_prices
+from pricewright.operators.estimates import estimate_prices, fit_estimator
 from pricewright.operators.history import price_periods
+from pricewright.plans import items, prices
 
 ITEM = "item_id long, category string, parent_asin string, title string, price double"
 
@@ -76,6 +81,50 @@ def test_baseline_of_few_items(spark):
     assert predict_prices(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("planted", [True, False])
+def test_estimates_hold_unseen_prices(spark, tmp_path, planted):
+    # Made-up texts; prices follow one word, or nothing at all.
+    draw = random.Random(5)
+    rows = []
+    for i in range(5000):
+        text = " ".join(draw.choices([f"w{k}" for k in range(80)], k=12) + ["golden"] * (draw.random() < 0.3))
+        price = (200.0 if "golden" in text else 20.0) if planted else round(math.exp(draw.gauss(3, 1)), 2) + 0.5
+        rows.append((i, "Tools" if i % 4 else "Toys", f"P{i % 2300}", text, price))
+    blank = [r for r in rows if int(r[2][1:]) % 5 == 0]
+    known = sorted(set(rows) - set(blank))
+    frame = lambda part: spark.createDataFrame(part, ITEM).withColumnRenamed("title", "text")
+    fit_estimator(frame(known)).save(str(tmp_path / "model"))
+    got = {r.item_id: r for r in estimate_prices(frame(blank + [(9000, None, None, "", None), (9001, "New", "P", "?", None)]),
+                                                 PipelineModel.load(str(tmp_path / "model"))).collect()}
+    assert len(got) == len(blank) + 2 and all(0 < r.low <= r.estimate <= r.high < math.inf for r in got.values())
+    assert statistics.mean(got[r[0]].low <= r[4] <= got[r[0]].high for r in blank) >= 0.75
+    tenths = statistics.quantiles([r[4] for r in known], n=10)
+    assert statistics.mean(math.log(r.high / r.low) for r in got.values()) <= 1.02 * math.log(tenths[-1] / tenths[0])
+    if planted:
+        error = statistics.mean(abs(math.log(got[r[0]].estimate / r[4])) for r in blank)
+        assert error < 0.25 * statistics.mean(abs(math.log(20 / r[4])) for r in blank)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 8, 25])
+def test_estimates_from_few_items(spark, n):
+    rows = spark.createDataFrame([(i, "Tools", f"P{i}", "red knob", 5.0 + i) for i in range(n)], ITEM).withColumnRenamed("title", "text")
+    listing = spark.createDataFrame([(99, "Toys", "blue hinge")], "item_id long, category string, text string")
+    [got] = estimate_prices(listing, fit_estimator(rows)).collect()
+    assert got.estimate is None if n == 0 else 5 <= got.low <= got.estimate <= got.high <= 4 + n
+    assert predict_prices(rows).count() == n
+
+
+def test_missing_prices_of_the_catalogue(spark, tmp_path):
+    folder, path = data_dir("sf0.001"), str(tmp_path / "model")
+    got = {r.item_id: r for r in prices.estimate_missing_prices(spark, folder, path).collect()}
+    raw = {r.item_id: r.price for r in spark.read.parquet(f"{folder}/product_meta.parquet").select("item_id", "price").collect()}
+    assert got and all(raw[i] is None or not raw[i].replace(".", "").isdigit() for i in got)
+    assert {r.item_id: r for r in prices.estimate_with_model(spark, folder, path).collect()} == got
+    learned = prices.listing_texts(prices.read_raw(spark, folder, [*prices.ITEM_SOURCE, "parent_asin"]),
+                                   prices.read_categories(spark, folder), True)
+    assert sorted(r.item_id for r in learned.collect()) == sorted(r.item_id for r in items.union_categories(spark, folder).collect())
+
+
 def test_periods_of_a_product_with_very_many_listings(spark):
     draw = random.Random(6)
     start = datetime.datetime(2026, 1, 1)
