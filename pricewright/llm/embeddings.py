@@ -12,11 +12,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from ..session import stored
 from .components import connect
 
 BITS = 48
+#: Half precision changes the cosine of two vectors by less than this.
+SLACK = 0.0011
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -26,7 +29,8 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def sort_passes(vectors: DataFrame, passes: int) -> DataFrame:
-    """Each vector once per pass, with ``place``: its position in the order of all passes."""
+    """(id, label, turn, place): each vector once per pass (``turn``), with its position in the
+    order of all passes."""
     def project(batches):
         for batch in batches:
             for size, same in batch.groupby(batch["vector"].map(len)):
@@ -34,49 +38,83 @@ def sort_passes(vectors: DataFrame, passes: int) -> DataFrame:
                 for k in range(passes):
                     directions = np.random.default_rng([size, k]).standard_normal((size, BITS))
                     bits = (unit @ directions > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                    yield same[["id", "label", "vector"]].assign(turn=k, bits=bits)
+                    yield same[["id", "label"]].assign(turn=k, bits=bits)
 
-    hashed = vectors.select("id", "label", "vector").mapInPandas(
-        project, "id long, label string, vector array<double>, turn int, bits long")
+    hashed = vectors.select("id", "label", "vector").mapInPandas(project, "id long, label string, turn int, bits long")
     order = ["turn", "label", "bits", "id"]
     # Row numbers within sorted parts are written down, then shifted by the rows of earlier parts.
-    in_order = stored(hashed.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = stored(hashed.repartitionByRange(*order).sortWithinPartitions(*order).drop("bits")
                       .withColumn("row", F.monotonically_increasing_id()), "sorted-vectors")
     part = F.shiftright("row", 33)
     counts = in_order.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     shifts = counts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
     return (in_order.withColumn("part", part).join(shifts, "part")
-            .select("id", "label", "vector", "turn", (F.col("row").bitwiseAND((1 << 33) - 1) + F.col("before")).alias("place")))
+            .select("id", "label", "turn", (F.col("row").bitwiseAND((1 << 33) - 1) + F.col("before")).alias("place")))
 
 
-def compare_neighbours(ordered: DataFrame, window: int, cosine: float) -> DataFrame:
+def halve(vectors: DataFrame) -> DataFrame:
+    """(id, half): vectors of length one in half precision, which windows are compared by."""
+    def write(batches):
+        for batch in batches:
+            for _, same in batch.groupby(batch["vector"].map(len)):
+                yield same[["id"]].assign(half=[row.tobytes() for row in _unit(same["vector"]).astype(np.float16)])
+
+    return vectors.select("id", "vector").mapInPandas(write, "id long, half binary")
+
+
+def link_neighbours(unit: np.ndarray, window: int, cosine: float) -> list[tuple[int, int, bool]]:
+    """Links (a, b, certain) between rows at most ``window`` apart (and some further ones): a
+    spanning forest of the pairs that are similar for certain, and the pairs between its trees
+    that half precision leaves open."""
+    root, links = np.arange(len(unit)), []
+    for start in range(0, len(unit), window):
+        first, stop = max(0, start - window), start + window
+        scores = unit[start:stop] @ unit[first:stop].T
+        near = scores >= cosine + SLACK
+        for i in np.flatnonzero(near.sum(axis=1) > 1):
+            a = start + i
+            for b in np.flatnonzero(near[i] & (root[first:stop] != root[a])) + first:
+                if root[b] != root[a]:
+                    links.append((a, b, True))
+                    root[root == root[b]] = root[a]
+        a, b = np.nonzero((scores >= cosine - SLACK) & ~near)
+        a, b = a + start, b + first
+        open_ = (b < a) & (root[a] != root[b])
+        links += [(i, j, False) for i, j in zip(a[open_], b[open_])]
+    return links
+
+
+def compare_neighbours(ordered: DataFrame, vectors: DataFrame, window: int, cosine: float) -> DataFrame:
     """Links (a, b) that join every vector to similar ones among at least ``window`` rows on
-    either side: a spanning forest of the pairs found in each stretch of the order."""
-    stretch = F.floor(F.col("place") / window)
-    # Each stretch is compared with itself and with the one before it.
-    copies = F.explode(F.array(F.struct(stretch.alias("stretch"), F.lit(True).alias("own")),
-                               F.struct((stretch + 1).alias("stretch"), F.lit(False).alias("own"))))
+    either side, each confirmed in double precision or beyond the error of half precision."""
+    length = 8 * window
+    stretch, at = F.floor(F.col("place") / length), F.col("place") % length
+    # The last rows of a stretch are also compared with the next one.
+    stretches = F.explode(F.when(at >= length - window, F.array(stretch, stretch + 1)).otherwise(F.array(stretch)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        for _, same in rows.groupby(["turn", "label", rows["vector"].map(len)]):
-            ids, unit, own = same["id"].to_numpy(), _unit(same["vector"]), same["own"].to_numpy()
-            near = unit @ unit.T >= cosine
-            near[np.ix_(~own, ~own)] = False
-            root = np.arange(len(ids))
-            for i in range(len(ids)):
-                for j in np.flatnonzero(near[i] & (root != root[i])):
-                    if root[j] != root[i]:
-                        links.append((ids[i], ids[j]))
-                        root[root == root[j]] = root[i]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        found = []
+        for _, same in rows.sort_values("place").groupby(["turn", "label", rows["half"].map(len)]):
+            ids, unit = same["id"].to_numpy(), np.frombuffer(b"".join(same["half"]), np.float16).reshape(len(same), -1)
+            found += [(ids[a], ids[b], certain) for a, b, certain in link_neighbours(unit.astype(np.float32), window, cosine)]
+        return pd.DataFrame(found, columns=["a", "b", "certain"]).astype({"a": "int64", "b": "int64", "certain": bool})
+
+    links = stored(ordered.join(halve(vectors), "id").withColumn("stretch", stretches)
+                   .groupBy("stretch").applyInPandas(compare, "a long, b long, certain boolean"), "neighbour-links")
+    pairs = links.where("not certain").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    left, right = [vectors.select(F.col("id").alias(x), F.col("vector").alias(f"{x}_vector")) for x in "ab"]
+
+    def confirm(batches):
+        for batch in batches:
+            for _, same in batch.groupby(batch["a_vector"].map(len)):
+                yield same.loc[(_unit(same["a_vector"]) * _unit(same["b_vector"])).sum(axis=1) >= cosine, ["a", "b"]]
 
-    return (ordered.select("id", "label", "vector", "turn", copies.alias("copy")).select("*", "copy.*").drop("copy")
-            .groupBy("stretch").applyInPandas(compare, "a long, b long"))
+    return links.where("certain").select("a", "b").unionByName(
+        pairs.join(left, "a").join(right, "b").mapInPandas(confirm, "a long, b long"))
 
 
-def count_links(grouped: DataFrame, cosine: float, slice_rows: int = 512) -> DataFrame:
+def count_links(grouped: DataFrame, cosine: float, slice_rows: int = 2048) -> DataFrame:
     """(id, linked): rows in other classes within ``cosine`` of each vector.
 
     All members of a group are compared; a large group is cut into slices, so no task holds
@@ -85,21 +123,25 @@ def count_links(grouped: DataFrame, cosine: float, slice_rows: int = 512) -> Dat
     sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("id"), "slices").cast("int")
     dealt = grouped.join(sizes, "component").withColumn("slice", own)
-    # A task has one slice whose links are counted and one that they lead to.
-    copies = F.flatten(F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.array(
-        F.struct(F.col("slice").alias("counted"), k.alias("reached"), F.lit(True).alias("counts")),
-        F.struct(k.alias("counted"), F.col("slice").alias("reached"), F.lit(False).alias("counts")))))
+    # Every two slices meet in one task, which counts the links of both.
+    meetings = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.struct(
+        F.least("slice", k).alias("low"), F.greatest("slice", k).alias("high")))
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows["counts"]], rows[~rows["counts"]]
-        if not len(left) or not len(right):
-            return pd.DataFrame({"id": [], "linked": []}, dtype="int64")
-        near = _unit(left["vector"]) @ _unit(right["vector"]).T >= cosine
-        near &= left["id"].to_numpy()[:, None] != right["id"].to_numpy()
-        return pd.DataFrame({"id": left["id"].to_numpy(), "linked": near @ right["n"].to_numpy()})
-
-    return (dealt.withColumn("copy", F.explode(copies)).select("component", "id", "n", "vector", "copy.*")
-            .groupBy("component", "counted", "reached").applyInPandas(count, "id long, linked long")
+        ids, n, unit = rows["id"].to_numpy(), rows["n"].to_numpy(), _unit(rows["vector"])
+        first = (rows["slice"] == rows["low"]).to_numpy()
+        if first.all() or not first.any():
+            if rows["low"].iloc[0] != rows["high"].iloc[0]:
+                return pd.DataFrame({"id": [], "linked": []}, dtype="int64")
+            near = unit @ unit.T >= cosine
+            np.fill_diagonal(near, False)
+            return pd.DataFrame({"id": ids, "linked": near @ n})
+        near = unit[first] @ unit[~first].T >= cosine
+        return pd.DataFrame({"id": np.concatenate([ids[first], ids[~first]]),
+                             "linked": np.concatenate([near @ n[~first], n[first] @ near])})
+
+    return (dealt.withColumn("meeting", F.explode(meetings)).select("component", "id", "n", "vector", "slice", "meeting.*")
+            .groupBy("component", "low", "high").applyInPandas(count, "id long, linked long")
             .groupBy("id").agg(F.sum("linked").alias("linked")))
 
 
@@ -109,12 +151,14 @@ def group_vectors(embeddings: DataFrame, cosine: float = 0.98, passes: int = 12,
     Returns vec_id, n_links (other vectors of its group within ``cosine``), component_id (the
     smallest vec_id reachable by links) and kept (vec_id = component_id).  More passes or a
     wider window find more of the links between groups; every link is confirmed in double
-    precision.  Equal vectors are compared as one.
+    precision or by a margin above its error.  Equal vectors are compared as one.
 
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing,
     and neither do those without a label or with different lengths.  Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is kept as it is, which halves what is moved; sums are taken in double precision.
+    single = embeddings.schema["embedding"].dataType == ArrayType(FloatType(), embeddings.schema["embedding"].dataType.containsNull)
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     infinite = F.lit(float("inf"))
     usable = (F.col("label").isNotNull() & F.coalesce(
         F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < infinite)), F.lit(False))
@@ -122,13 +166,12 @@ def group_vectors(embeddings: DataFrame, cosine: float = 0.98, passes: int = 12,
     rows = embeddings.select("vec_id", F.when(usable, vector).alias("vector"), F.col("label").cast("string").alias("label"))
     classes = stored(rows.where("vector is not null").groupBy("label", "vector")
                      .agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct-vectors")
-    groups = connect(compare_neighbours(sort_passes(classes, passes), window, cosine))
-    grouped = stored(classes.join(groups.withColumnRenamed("node", "id"), "id"), "grouped-vectors")
-    linked = count_links(grouped.select("id", "vector", "n", "component"), cosine)
-    known = stored(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").join(linked, "id", "left")
-                   .select("label", "vector", (F.col("n") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-                           F.coalesce("component", "id").alias("component_id")), "vector-groups")
-    return (rows.join(known, ["label", "vector"], "left")
+    groups = connect(compare_neighbours(sort_passes(classes, passes), classes, window, cosine)).withColumnRenamed("node", "id")
+    grouped = stored(classes.select("id", "vector", "n").join(groups, "id"), "grouped-vectors")
+    known = stored(grouped.select("id", "component").join(count_links(grouped, cosine), "id", "left"), "vector-groups")
+    return (rows.join(classes, ["label", "vector"], "left").join(known, "id", "left")
+            .select("vec_id", (F.col("n") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
+                    F.coalesce("component", "id").alias("component_id"))
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

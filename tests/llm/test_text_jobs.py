@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pricewright.llm.chat import chain_turns, format_trees, read_turns, unescape
 from pricewright.llm.components import connect
-from pricewright.llm.embeddings import group_vectors
+from pricewright.llm.embeddings import count_links, group_vectors
 from pricewright.llm.host_rules import judge_documents
 from pricewright.llm.licences import find_licences
 from pricewright.llm.mixing import mix, mixed_documents
@@ -217,6 +217,25 @@ def test_vectors_match_all_pairs(spark):
     assert found[901].component_id == 0 and not found[901].kept and found[903].kept
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_links_of_large_groups_and_close_calls(spark, kind):
+    # Made-up vectors around few centres, many of them near the limit; slices of 40 rows cut the groups.
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(3, 24))
+    vectors = (centres[np.arange(400) % 3] + draw.normal(size=(400, 24)) * 0.14).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], f"vec_id long, embedding array<{kind}>, label int")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = {r.vec_id: r for r in group_vectors(table, passes=4, window=64).collect()}
+    assert [found[i].n_links for i in range(400)] == want.tolist() and 0 < want.mean() < 130
+    one = table.selectExpr("vec_id as id", "embedding as vector", "1L as n", "0L as component")
+    assert {r.id: r.linked for r in count_links(one, 0.98, slice_rows=40).collect()} == dict(enumerate(want))
+
+
+def test_vectors_of_an_empty_table(spark):
+    assert group_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
 def test_network_learns_and_keeps_columns(spark):
     texts = [(i, make_text(i, 60) + (" !! " + make_text(i, 9).upper() if i % 2 else "")) for i in range(300)]
     docs = make_docs(spark, texts + [(900, None), (901, "")])
