@@ -1,7 +1,7 @@
 """Find licence notices in texts and name their family.
 
-A logistic regression on hashed word n-grams scores stretches of words for each licence family
-and for "no licence".  Stretches may cross line breaks but not blank lines.  It is trained on short public notices, put into
+A logistic regression on hashed word n-grams scores stretches of words for each licence family,
+for "unknown" (a licence of no family listed here) and for "no licence".  Stretches may cross line breaks but not blank lines.  It is trained on short public notices, put into
 ordinary text, against ordinary text alone.  A prediction counts once the stretch also shares
 enough word pairs with a notice of that family.
 """
@@ -40,11 +40,24 @@ NOTICES = [
     ("reserved", "All rights reserved."),
     ("reserved", "Copyright by the author. All rights reserved. No part of this publication may be reproduced."),
 ]
-FAMILIES = sorted({family for family, _ in NOTICES})
-#: Words in the longest stretch that is scored, and hashed n-grams.
-STRETCH, FEATURES = 24, 1 << 19
+#: Notices of other licences; a star stands for any name.
+OTHER_NOTICES = [
+    "Released under the * License.",
+    "Licensed under the * Public License, version 1.0.",
+    "This work is distributed under the terms of the * licence.",
+    "This project is covered by the * Software License Agreement.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "This is free and unencumbered software released into the public domain.",
+    "This font software is licensed under the SIL Open Font License, Version 1.1.",
+    "Use of this software is subject to the end user license agreement.",
+]
+UNKNOWN = "unknown"
+FAMILIES = [*sorted({family for family, _ in NOTICES}), UNKNOWN]
+#: Words in the longest stretch that is scored (that of the longest notice), and hashed n-grams.
+STRETCH, FEATURES = max(len(word_hashes(notice)) for _, notice in NOTICES), 1 << 19
 #: The words of all notices, and the word pairs of each.
-KNOWN = np.unique(np.concatenate([word_hashes(notice) for _, notice in NOTICES]))
+KNOWN = np.unique(np.concatenate([word_hashes(notice) for notice in [n for _, n in NOTICES] + OTHER_NOTICES]))
 PAIRS = [(family, set(ngram_hashes(word_hashes(notice), 2).tolist())) for family, notice in NOTICES]
 _MENTION = re.compile(r"licen[cs]|copyright|reserved|permi|gnu", re.IGNORECASE)
 
@@ -84,10 +97,10 @@ class Classifier:
         loss = [-np.log(_softmax(logits * s)[np.arange(len(labels)), labels] + 1e-12).mean() for s in np.geomspace(0.1, 4, 40)]
         self.scale = float(np.geomspace(0.1, 4, 40)[int(np.argmin(loss))])
 
-    def scan(self, text: str, least: float) -> list[tuple[int, int, int, int, float, float]]:
+    def scan(self, text: str, least: float, overlap: float) -> list[tuple[int, int, int, int, float, float]]:
         """(line, first byte, last byte + 1, family, probability, similarity) of every stretch in
-        which some family reaches ``least`` and that overlaps no likelier one.  Blank lines end
-        paragraphs."""
+        which some family reaches ``least`` and that overlaps no likelier one, or none that has
+        ``overlap`` of a known notice.  Blank lines end paragraphs."""
         words, starts = place_words(text)
         if not len(words):
             return []
@@ -123,19 +136,26 @@ class Classifier:
             enough = odds >= np.log(least / (1 - least))
             found.append(np.stack([odds, first, first + length, family], axis=1)[enough])
         found, taken, best = np.concatenate(found), bytearray(n), []
-        for odds, *place in found[np.lexsort((found[:, 1], -found[:, 0]))].tolist():
-            a, b, family = map(int, place)
-            if taken.find(1, a, b) < 0:
+        found = found[np.lexsort((found[:, 1], -found[:, 0]))].tolist()
+        # Stretches that a known notice confirms come first, the likelier ones before others.
+        for confirmed in (True, False):
+            for odds, *place in found:
+                a, b, family = map(int, place)
+                if taken.find(1, a, b) >= 0 or confirmed and FAMILIES[family] == UNKNOWN:
+                    continue
                 a, b, similarity = match_notice(words, a, b, FAMILIES[family])
-                taken[a:b] = b"\1" * (b - a)
-                best.append((int(line[a]), int(starts[a]), int(starts[b]) if b < n else None, family,
-                             float(1 / (1 + np.exp(-odds))), similarity))
+                if confirmed <= (similarity >= overlap):
+                    taken[a:b] = b"\1" * (b - a)
+                    best.append((int(line[a]), int(starts[a]), int(starts[b]) if b < n else None, family,
+                                 float(1 / (1 + np.exp(-odds))), similarity))
         return sorted(best, key=lambda x: x[1])
 
 
 def match_notice(words: np.ndarray, first: int, last: int, family: str) -> tuple[int, int, float]:
     """The stretch without the ordinary words around its notice, and the share of word pairs that
-    it has of the family's closest notice."""
+    it has of the family's closest notice.  An unknown licence has none."""
+    if family == UNKNOWN:
+        return first, last, 0.0
     pairs = ngram_hashes(words[first:last], 2).tolist()
     similarity, own = max(((len(own.intersection(pairs)) / len(own), own) for name, own in PAIRS if name == family),
                           key=lambda x: x[0])
@@ -165,9 +185,10 @@ def train_classifier(texts: list[str], copies: int = 60) -> Classifier:
         return line[at:at + n]
 
     examples, labels = [], []
-    for family, notice in NOTICES:
-        words = word_hashes(notice)
+    for family, notice in NOTICES + [(UNKNOWN, notice) for notice in OTHER_NOTICES]:
+        parts = [word_hashes(part) for part in notice.split("*")]
         for k in range(copies):
+            words = np.concatenate([parts[0], *[w for part in parts[1:] for w in (ordinary(int(draw.integers(1, 4))), part)]])
             kept = words[draw.random(len(words)) > (0.1 if k else 0)][:STRETCH]
             around = (STRETCH - len(kept)) * (k % 2)
             before = draw.integers(around + 1)
@@ -189,13 +210,17 @@ def find_licences(docs: DataFrame, sample: int = 400, least: float = 0.5, overla
 
     Returns doc_id, paragraph (the line, from 0, on which the notice starts), family, probability,
     similarity (share of a known notice's word pairs that the stretch holds, for the closest
-    notice), confirmed (similarity of at least ``overlap``) and notice (the words).  Ordinary text is learned from ``sample``
+    notice), confirmed (similarity of at least ``overlap``) and notice (the words).  Licences of no
+    listed family are "unknown" and never confirmed.  Ordinary text is learned from ``sample``
     documents picked by a hash of doc_id; all documents are scanned whole.
 
     Null and empty texts have no paragraphs.  Repeated rows are each scanned; other columns are
     ignored.
     """
-    texts = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text").limit(sample).collect()
+    # Hashes are picked first, so that only the texts of the sample move.
+    rows, key = docs.where("text is not null").select("doc_id", "text"), F.xxhash64("doc_id", "text")
+    picked = [r.key for r in rows.select(key.alias("key")).orderBy("key").limit(sample).collect()]
+    texts = rows.where(key.isin(picked)).distinct().orderBy("doc_id", "text").collect()
     model = docs.sparkSession.sparkContext.broadcast(train_classifier([r.text for r in texts]))
 
     def scan(batches):
@@ -203,7 +228,7 @@ def find_licences(docs: DataFrame, sample: int = 400, least: float = 0.5, overla
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 raw = (text or "").encode("utf-8", "surrogatepass")
-                for line, first, last, family, chance, near in model.value.scan(text or "", least):
+                for line, first, last, family, chance, near in model.value.scan(text or "", least, overlap):
                     rows.append((doc_id, line, FAMILIES[family], chance, near, near >= overlap,
                                  raw[first:last].decode("utf-8", "replace").strip()))
             yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "family", "probability", "similarity", "confirmed", "notice"])

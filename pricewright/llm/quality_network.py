@@ -1,8 +1,7 @@
 """Score the quality of texts with a small convolutional network on their bytes.
 
 Filters slide over the whole text in overlapping chunks.  The strongest response of each
-filter anywhere in the text, combined linearly, gives one probability.  A byte comes with one
-more bit that says whether its word repeats the word before.
+filter anywhere in the text, combined linearly, gives one probability.
 """
 
 from __future__ import annotations
@@ -12,35 +11,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shingles import SPACES, word_hashes
-
-STRIDE, STEPS, WIDTH, FILTERS = 4, 4, 4, 12
+STRIDE, STEPS, WIDTH, FILTERS = 4, 4, 4, 32
 CHUNK = 1 << 16
 
 
-def read_symbols(text: str) -> np.ndarray:
-    """One number below 512 per byte of the text, with at least one whole window."""
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    symbols = np.zeros(max(len(raw), 1) + STRIDE * STEPS, np.int64)
-    symbols[:len(raw)] = raw
-    words = word_hashes(text)
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
-    if len(again):
-        space = SPACES[raw]
-        word = np.cumsum(~space & np.concatenate([[True], space[:-1]])) - 1
-        repeats = np.zeros(len(words) + 1, bool)
-        repeats[again] = True
-        symbols[:len(raw)][repeats[word] & ~space] += 256
-    return symbols[:len(symbols) // STRIDE * STRIDE]
+def read_bytes(text: str) -> np.ndarray:
+    """The UTF-8 bytes of the text, followed by zeros, with at least one whole window."""
+    raw = text.encode("utf-8", "surrogatepass")
+    return np.frombuffer(raw + bytes(STRIDE * STEPS + -len(raw) % STRIDE), np.uint8)
 
 
 class Network:
-    """symbol vectors (512 x WIDTH) -> filters over STRIDE * STEPS bytes -> maximum -> logit."""
+    """byte vectors (256 x WIDTH) -> filters over STRIDE * STEPS bytes -> maximum -> logit."""
 
     def __init__(self, seed: int = 0):
         draw = np.random.default_rng(seed)
         size = STRIDE * WIDTH
-        self.symbols = draw.normal(0, 0.5, (512, WIDTH)).astype(np.float32)
+        self.symbols = draw.normal(0, 0.5, (256, WIDTH)).astype(np.float32)
         self.filters = draw.normal(0, size ** -0.5, (STEPS, size, FILTERS)).astype(np.float32)
         self.bias = np.zeros(FILTERS, np.float32)
         self.weights = draw.normal(0, 0.3, FILTERS).astype(np.float32)
@@ -67,13 +54,13 @@ class Network:
         return best, where
 
     def score(self, text: str) -> float:
-        best, _ = self.strongest(read_symbols(text))
+        best, _ = self.strongest(read_bytes(text))
         logit = float(np.maximum(best + self.bias, 0) @ self.weights + self.shift[0])
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 16, rate: float = 0.01) -> None:
         """Adam on the log loss; the gradient passes through the strongest windows only."""
-        inputs, draw = [read_symbols(t) for t in texts], np.random.default_rng(1)
+        inputs, draw = [read_bytes(t) for t in texts], np.random.default_rng(1)
         moments, step = [(np.zeros_like(p), np.zeros_like(p)) for p in self.parts()], 0
         for epoch in range(epochs):
             order = draw.permutation(len(inputs))

@@ -244,6 +244,11 @@ def test_network_learns_and_keeps_columns(spark):
     assert scored.columns == [*docs.columns, "score"] and scored.count() == 302
     unseen = scored.where("doc_id between 200 and 299").toPandas()
     assert ((unseen["score"] > 0.5) == (unseen["doc_id"] % 2 == 0)).mean() > 0.95
+    # What decides may stand anywhere in a very long text; tables may be empty.
+    long = make_docs(spark, [(1, make_text(1, 40_000)), (2, make_text(2, 39_000) + " !! " + make_text(2, 9).upper() + make_text(3, 999))])
+    network = train_network(docs, labels)
+    assert [r.score > 0.5 for r in score_texts(long, network).orderBy("doc_id").collect()] == [True, False]
+    assert score_texts(docs.limit(0), train_network(docs.limit(0), labels.limit(0))).collect() == []
 
 
 def test_text_measures(spark):
@@ -354,7 +359,17 @@ def test_wrapped_and_neighbouring_licence_notices(spark):
               (4, "Released under the\n\nMIT License.")]
     found = find_licences(make_docs(spark, texts)).where("confirmed").collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "bsd"), (2, 2, "gpl"), (3, 0, "creative-commons"), (3, 0, "mit")]
-    assert {r.notice for r in found if r.doc_id == 1} == {wrapped[1][1]}
+    assert all(r.notice == wrapped[r.doc_id][1] for r in found if r.doc_id in wrapped)
+
+
+def test_licences_of_no_listed_family(spark):
+    # Made-up licence names, which no notice in the training set has.
+    texts = [(i, make_text(i, 80)) for i in range(10, 60)]
+    own = {1: "Released under the Zorblat License.", 2: "Licensed under the Quimby Hollow Public License, version 3.1.", 3: "Released under the MIT License."}
+    texts += [(i, f"{make_text(i, 30)}\n\n{notice}\n\n{make_text(i + 1, 3000)}") for i, notice in own.items()]
+    found = find_licences(make_docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in found) == [(1, 2, "unknown", False), (2, 2, "unknown", False), (3, 2, "mit", True)]
+    assert find_licences(make_docs(spark, texts).limit(0)).collect() == []
 
 
 def test_values_without_ascii_letters_are_replaced(spark):
