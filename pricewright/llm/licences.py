@@ -171,12 +171,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def train_classifier(texts: list[str], copies: int = 60) -> Classifier:
     """Learn from the notices, ``copies`` variants each, and from stretches of ordinary texts.
 
-    A variant misses some words and may stand between ordinary words.  Lines of ``texts`` that
+    A variant misses some words and may stand between ordinary words.  Paragraphs of ``texts`` that
     mention licences themselves are not taken as ordinary.  One variant in five is kept for
     calibration.
     """
     draw = np.random.default_rng(0)
-    plain = [w for w in (word_hashes(line) for t in texts for line in t.split("\n") if not _MENTION.search(line)) if len(w)]
+    plain = [w for w in (word_hashes(line) for t in texts for paragraph in re.split(r"\n\s*\n", t)
+                         if not _MENTION.search(paragraph) for line in paragraph.split("\n")) if len(w)]
     plain = plain or [mix(np.arange(1, 200, dtype=np.uint64))]
 
     def ordinary(n: int) -> np.ndarray:
