@@ -87,8 +87,9 @@ def build_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def count_shingles(sets: DataFrame) -> np.ndarray:
-    """How often shingles occur in distinct sets, in ``COUNTERS`` hashed counters.  A task
-    counts to 255 at most: the order of cells needs to know what is common, not how common."""
+    """How often shingles occur in distinct sets, in ``COUNTERS`` hashed counters of one byte, with
+    eight steps for each doubling.  A task counts to 255 at most: the order of cells needs to
+    know what is common, not how common."""
     def count(batches):
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
@@ -104,12 +105,16 @@ def count_shingles(sets: DataFrame) -> np.ndarray:
                 total += np.frombuffer(held, np.uint8 if len(held) == COUNTERS else np.uint32)
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
+    def shorten(batches):
+        for batch in add(batches):
+            total = np.frombuffer(batch.column(0)[0].as_py(), np.uint32)
+            steps = np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint8)
+            yield pa.record_batch([pa.array([steps.tobytes()], pa.binary())], ["counts"])
+
     partial = sets.select("shingles").where("shingles is not null").mapInArrow(count, "counts binary")
-    summed = partial.repartition(8).mapInArrow(add, "counts binary").repartition(1).mapInArrow(add, "counts binary")
+    summed = partial.repartition(8).mapInArrow(add, "counts binary").repartition(1).mapInArrow(shorten, "counts binary")
     with small_batches(sets.sparkSession):
-        total = np.frombuffer(summed.collect()[0].counts, np.uint32)
-    # Eight steps for each doubling are enough for an order.
-    return np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint8)
+        return np.frombuffer(summed.collect()[0].counts, np.uint8)
 
 
 def first_cells(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -236,8 +241,8 @@ def group_documents(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
               .join(star, ["a", "b"], "left_anti"))
     across = stored(across, "candidate-links")
-    links = links.unionByName(confirm(across, sets, threshold))
-    groups = connect(links)
+    if not across.isEmpty():
+        groups = connect(links.unionByName(confirm(across, sets, threshold)))
 
     firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     named = stored(firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

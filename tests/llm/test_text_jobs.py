@@ -7,6 +7,7 @@ import collections
 import itertools
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -19,7 +20,8 @@ from pricewright.llm.embeddings import count_links, group_vectors
 from pricewright.llm.host_rules import judge_documents
 from pricewright.llm.licences import find_licences
 from pricewright.llm.mixing import mix, mixed_documents
-from pricewright.llm.near_duplicates import count_differences, draw_parities, group_documents
+from pricewright.llm.near_duplicates import (COUNTERS, build_sets, count_differences, count_shingles, draw_parities,
+                                             group_documents)
 from pricewright.llm.packing import fullest, pack, plan_sequences
 from pricewright.llm.quality_network import score_texts, train_network
 from pricewright.llm.surrogates import replace_personal_data
@@ -175,6 +177,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert group_documents(make_docs(spark, [])).count() == 0
 
 
+def test_counting_shingles_takes_little_memory_outside_of_tasks(spark):
+    sets = build_sets(make_docs(spark, [(i, make_text(1, 30) + f" {i}") for i in range(40)]), 5)
+    tracemalloc.start()
+    counts = count_shingles(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * COUNTERS and len(counts) == COUNTERS
+    # 26 shingles occur in all 40 texts, one in each alone.
+    assert collections.Counter(counts[counts > 0].tolist()) == {8: 40, int(8 * np.log2(41)): 26}
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b, c, d = (make_text(i, 60) for i in range(4))
     texts = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (4, c + " end"), (None, d), (None, d), (5, None), (5, None), (6, " "), (None, "")]
