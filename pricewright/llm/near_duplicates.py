@@ -31,6 +31,8 @@ from .shingles import mix, shingle_set
 BAND = 16
 #: Shingle counts are kept in so many hashed counters, 4 MB for each task.
 COUNTERS = 1 << 22
+#: The sets that a comparison needs are marked in at most so many bits, 8 MB.
+MARKS = 1 << 26
 
 
 def pack_set(shingles: np.ndarray) -> bytes:
@@ -162,12 +164,14 @@ def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
             keys = [first_cells(unpack_set(packed.as_py()), counts.value, threshold) for packed in batch["shingles"]]
             if keys:
                 ids, sizes = [np.repeat(batch[c].to_numpy(), [len(k) for k, _ in keys]) for c in ("set_id", "n_shingles")]
-                yield pa.record_batch([pa.array(np.concatenate([k for k, _ in keys]).view(np.int64)), pa.array(ids),
-                                       pa.array(sizes.astype(np.int32)), pa.array(np.concatenate([p for _, p in keys]))],
-                                      ["cell", "set_id", "size", "place"])
-
-    keys = sets.where("shingles is not null").select("set_id", "n_shingles", "shingles").mapInArrow(
-        emit, "cell long, set_id long, size int, place int")
+                places = np.concatenate([p for _, p in keys])
+                yield pa.record_batch([pa.array(np.concatenate([k for k, _ in keys]).view(np.int64)),
+                                       pa.array(sizes.astype(np.int64) << 32 | places), pa.array(ids)], ["cell", "at", "set_id"])
+
+    # Size and place travel as one number, which makes the largest shuffle of all smaller.
+    keys = (sets.where("shingles is not null").select("set_id", "n_shingles", "shingles")
+            .mapInArrow(emit, "cell long, at long, set_id long").repartition("cell")
+            .select("cell", "set_id", F.shiftright("at", 32).cast("int").alias("size"), (F.col("at") % (1 << 32)).cast("int").alias("place")))
     same = Window.partitionBy("cell")
     # A key that comes too late even for the smallest possible partner brings no link.
     partner = F.greatest(F.min("size").over(same), F.ceil(threshold * F.col("size") - 1e-6))
@@ -177,12 +181,27 @@ def share_cells(sets: DataFrame, threshold: float) -> DataFrame:
                              .select("cell", "set_id", "size", "place", "low"), "shared-cells")
 
 
+def drop_unmarked(sets: DataFrame, needed: DataFrame, n: int) -> DataFrame:
+    """Drop most of the sets that are not among the ``needed`` ones (set_id, about ``n`` rows), without a shuffle of ``sets``.
+
+    Needed ids set one bit each, at 16 bits an id as long as ``MARKS`` allows, so a few others stay.
+    """
+    bits = min(MARKS, 1 << max(15, (16 * n).bit_length()))
+    mark = F.pmod("set_id", F.lit(bits))
+    marks = (needed.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("marks")))
+    at = F.bitmap_bit_position(mark).cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(mark) == F.col("bucket")) & (F.getbit(byte, at % 8) == 1)
+    return sets.join(F.broadcast(marks), marked, "left_semi")
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, column: str, test, purpose: str) -> DataFrame:
     """The pairs (a, b) for which ``test(left size, right size, left, right)`` holds, with the
     sets' contents in ``column``.  Only sets that occur in a pair are moved."""
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    own = stored(sets.where(F.col(column).isNotNull()).select("set_id", "n_shingles", column)
-                 .join(needed, "set_id").dropDuplicates(["set_id"]), "compared-sets")
+    held = sets.where(F.col(column).isNotNull()).select("set_id", "n_shingles", column)
+    own = stored(drop_unmarked(held, needed, 2 * pairs.count()).join(needed, "set_id").dropDuplicates(["set_id"]), "compared-sets")
     left, right = [own.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"{x}_size"),
                               F.col(column).alias(f"{x}_held")) for x in "ab"]
 

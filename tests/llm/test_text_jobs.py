@@ -21,7 +21,7 @@ from pricewright.llm.host_rules import judge_documents
 from pricewright.llm.licences import find_licences
 from pricewright.llm.mixing import mix, mixed_documents
 from pricewright.llm.near_duplicates import (COUNTERS, build_sets, count_differences, count_shingles, draw_parities,
-                                             group_documents)
+                                             drop_unmarked, group_documents)
 from pricewright.llm.packing import fullest, pack, plan_sequences
 from pricewright.llm.quality_network import score_texts, train_network
 from pricewright.llm.surrogates import replace_personal_data
@@ -177,6 +177,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert group_documents(make_docs(spark, [])).count() == 0
 
 
+def test_a_comparison_moves_few_sets_that_it_does_not_need(spark):
+    sets = spark.range(20_000).select(F.xxhash64("id").alias("set_id"), "id")
+    for n in (0, 1, 900):
+        left = drop_unmarked(sets, sets.where(F.col("id") < n).select("set_id"), n)
+        assert left.where(F.col("id") < n).count() == n and left.count() <= n + 2_000
+        # Nothing but the marks is shuffled: the sets stay where they are.
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_counting_shingles_takes_little_memory_outside_of_tasks(spark):
     sets = build_sets(make_docs(spark, [(i, make_text(1, 30) + f" {i}") for i in range(40)]), 5)
     tracemalloc.start()
