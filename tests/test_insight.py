@@ -2,6 +2,7 @@
 
 import collections
 import math
+import time
 
 import pytest
 
@@ -48,6 +49,15 @@ def test_answers_are_scored_by_category(spark):
     assert [tuple(r) for r in empty] == [(None, 0, 0, None, None, 0)]
 
 
+def test_phrases_of_a_very_long_text(spark):
+    # Made-up words; comparing all phrases of the text with each other would take minutes.
+    rows = [([f"w{i}" for i in range(30_000)], 10.0), (["w1", "w2"], 20.0)]
+    start = time.monotonic()
+    got = frequent_phrases(spark.createDataFrame(rows, "words array<string>, price double"), 5, 0.9).collect()
+    assert [(r.phrase, r.n_words, r.n_items, r.price_with) for r in got] == [("w1 w2", 2, 2, 15.0)]
+    assert time.monotonic() - start < 30
+
+
 def test_phrases_inside_equally_frequent_ones_are_left_out(spark):
     rows = [(["made", "in", "Italy"], 10.0), (["made", "in", "Italy", "made"], 20.0), (["made", "by", "hand"], 60.0), (None, 30.0), ([], 40.0)]
     got = {r.phrase: r for r in frequent_phrases(spark.createDataFrame(rows, "words array<string>, price double"), 3, 0.4).collect()}
