@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import stored, stored_alone
 from .batches import small_batches, stored_in_batches
 from .components import connect
 from .shingles import mix, shingle_set
@@ -238,7 +238,13 @@ def group_documents(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
     large groups of copies cost little and no link between groups is lost.  A text of fewer
     than n words is one shingle.  Documents without words, or with a null text, link with
     nothing.  Repeated rows are copies; other columns are ignored.
+
+    The result is stored; the sets and keys behind it take about as much disk as the texts and are removed.
     """
+    return stored_alone(docs.sparkSession, lambda: _group(docs, n, threshold), "document-groups")
+
+
+def _group(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     sets = stored_in_batches(build_sets(docs, n), "shingle-sets")
     cells = share_cells(sets, threshold)
     star = stored(cells.where("set_id != low.set_id")

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import collections
 import itertools
 import os
+import pathlib
 import re
 import tracemalloc
 
@@ -26,6 +27,7 @@ from pricewright.llm.packing import fullest, pack, plan_sequences
 from pricewright.llm.quality_network import score_texts, train_network
 from pricewright.llm.surrogates import replace_personal_data
 from pricewright.llm.urls import judge_urls
+from pricewright.session import checkpoint_root
 
 WORDS = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "er", "io", "ul", "ast")]
 DOCS = "doc_id long, text string, source string, size int, rate int, key int, part_ int"
@@ -177,6 +179,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert group_documents(make_docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_leave_only_their_result_on_disk(spark):
+    tables = lambda: set(pathlib.Path(checkpoint_root(spark).removeprefix("file:"), "pricewright").glob("*/*"))
+    before = tables()
+    found = group_documents(make_docs(spark, [(i, make_text(i // 2, 60)) for i in range(20)]))
+    [left] = tables() - before
+    assert left.parent.name == "document-groups"
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(20)}
+
+
 def test_a_comparison_moves_few_sets_that_it_does_not_need(spark):
     sets = spark.range(20_000).select(F.xxhash64("id").alias("set_id"), "id")
     for n in (0, 1, 900):
