@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
@@ -53,6 +54,21 @@ def test_comparables_are_the_most_similar(spark, monkeypatch, titles, shortlist)
         assert found[i] == pytest.approx(want)
 
 
+def test_titles_of_a_batch_are_compared_at_once():
+    draw = random.Random(3)
+    titles = [{"title_id": i, "product": i // 2, "words": draw.sample(range(12), draw.randint(1, 7))} for i in range(40)]
+    # Each title is compared with all that hold its first word, in a group that is compared whole.
+    rows = [{**t, "level": 1, "last": 1, "more": False, "members": [m for m in titles if t["words"][0] in m["words"]]} for t in titles]
+    kind = pa.Table.from_pylist(rows).schema
+    got = comparables.find_matches(pa.Table.from_pylist(rows, kind), 3).to_pylist()
+    for t, row, found in zip(titles, rows, got):
+        own = set(t["words"])
+        want = sorted(((len(own & set(m["words"])) / len(own | set(m["words"])), m["title_id"])
+                       for m in row["members"] if m["product"] != t["product"]), reverse=True)[:3]
+        assert [(f["similarity"], f["other"]) for f in found] == want
+    assert len(comparables.find_matches(pa.Table.from_pylist([], kind), 3)) == 0
+
+
 def test_baseline_learns_from_words_of_other_products(spark):
     draw = random.Random(4)
     words = [f"w{k}" for k in range(60)]
