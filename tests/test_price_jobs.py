@@ -11,9 +11,10 @@ import pytest
 
 from conftest import data_dir
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector
 
 from pricewright.operators import comparables
-from pricewright.operators.baseline import predict_prices
+from pricewright.operators.baseline import deal_items, predict_prices, telling_words
 from pricewright.operators.estimates import estimate_prices, fit_estimator
 from pricewright.operators.history import price_periods
 from pricewright.plans import items, prices
@@ -97,6 +98,41 @@ def test_baseline_of_few_items(spark):
     assert predict_prices(frame.limit(0)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def hinted(spark):
+    # Made-up texts; the later a word comes in the list, the more it raises the price.
+    draw = random.Random(7)
+    rows = []
+    for i in range(2000):
+        held = draw.sample(range(40), 9)
+        price = math.exp(draw.gauss(3, 1) + sum(held) / 100)
+        rows.append((i, "Tools", f"P{i % 900}", " ".join(f"w{k}" for k in held), price))
+    return spark.createDataFrame(rows, ITEM).withColumnRenamed("title", "text").cache()
+
+
+def test_telling_words_pass_the_f_test(hinted):
+    dealt = deal_items(hinted, 4).cache()
+    got = telling_words(dealt)
+    assert set(got) == {None, 0, 1, 2, 3} and 0 < len(got[None]) < 40
+    reader = CountVectorizer(inputCol="words", outputCol="flags", binary=True).fit(dealt)
+    test = UnivariateFeatureSelector(featuresCol="flags", outputCol="chosen", labelCol="log_price", selectionMode="fwe")
+    test = test.setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(0.01)
+    for fold, words in got.items():
+        rows = dealt if fold is None else dealt.where(dealt.fold != fold)
+        assert set(words) == {reader.vocabulary[k] for k in test.fit(reader.transform(rows)).selectedFeatures}
+
+
+def test_a_fold_adds_only_the_jobs_of_its_regression(spark, hinted):
+    jobs = {}
+    for folds in (3, 6):
+        spark.sparkContext.setJobGroup(f"folds-{folds}", "price baseline")
+        assert predict_prices(hinted, folds).count() == 2000
+        jobs[folds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"folds-{folds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job fits the regression and one measures its error.
+    assert jobs[6] - jobs[3] <= 2 * 3
+
+
 @pytest.mark.parametrize("planted", [True, False])
 def test_estimates_hold_unseen_prices(spark, tmp_path, planted):
     # Made-up texts; prices follow one word, or nothing at all.
