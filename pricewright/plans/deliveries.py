curate_raw_files: parse each JSON line once per pass

Symptom: Curating JSON lines spent about a third of its CPU time on parsing the same lines again.
Evidence: Spark copied the JSON parse into the filters on title, description and features, so the plan held it 12 times for each line.
Fix: The parsed record is passed on through a generator, as prices and tokens already are, and filters read it from there.
Effect: at 1 GB of input CPU 891 -> 721 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4244 -> 2971 s, shuffle 3.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 45.72 -> 45.72 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 952 -> 710 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, CurationConfig
 from ..operators import curate, ledger, rejects
+from ..operators.filters import computed_once
 from ..session import scratch_dir
 from ..sources.record_files import content_key, read_lines, with_record_ids
 from ..sources.tables import ITEM_SOURCE, read_categories, read_manifest, read_raw
@@ -39,7 +40,8 @@ def curate_record_files(spark: SparkSession, folder: str, categories: DataFrame,
     an earlier run left there.  Returns record_id, title, price, category, token_count, details
     and prompt.
     """
-    lines = read_lines(spark, folder)
+    # Otherwise every filter on a field of the record would parse the line's JSON again.
+    lines = computed_once(read_lines(spark, folder))
     bad = lines.where("record is null").select("category", "line")
     bad.write.mode("overwrite").parquet(quarantine or os.path.join(scratch_dir(spark, "unreadable-lines"), "lines"))
     records = lines.where("record is not null").select(

@@ -111,3 +111,21 @@ def test_record_files_with_broken_lines(spark, tmp_path):
     more = json.dumps({"title": "Another", "description": [long], "price": "5"})
     second, _ = curate("two", [more, *reversed(lines)], 3)
     assert {i: t for i, t in second.items() if t != "Another"} == first
+
+
+def test_odd_records_are_left_out_or_set_aside(spark, tmp_path):
+    # Made-up records: nulls, missing fields and a field of another type.
+    text = ["word " * 300]
+    kept = [{"title": "Whole", "description": text, "price": "5"}, {"title": "Nulls", "description": None, "features": text, "details": None, "price": "5"}]
+    left_out = [{}, {"title": None, "description": text, "price": "5"}, {"title": "No price", "description": text, "price": None},
+                {"title": "Null line", "description": [*text, None], "price": "5"}]
+    typed = json.dumps({"title": "No list", "description": text[0], "price": "5"})
+    for category in ("Tools", "Unlisted"):
+        folder = tmp_path / "lines" / f"category={category}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.jsonl").write_text("\n".join([*map(json.dumps, kept + left_out), typed]) + "\n")
+    categories = spark.createDataFrame([("Tools",), (None,), ("Tools",)], "category string")
+    bad = str(tmp_path / "bad")
+    rows = deliveries.curate_record_files(spark, str(tmp_path / "lines"), categories, bad).collect()
+    assert sorted((r.category, r.title) for r in rows) == [("Tools", "Nulls"), ("Tools", "Whole")]
+    assert sorted((r.category, r.line) for r in spark.read.parquet(bad).collect()) == [("Tools", typed), ("Unlisted", typed)]

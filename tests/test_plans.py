@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from pricewright.config import CurationConfig
 from pricewright.operators import curate, ordering, sampling
-from pricewright.plans import dataset, items
+from pricewright.plans import dataset, deliveries, items
 from pricewright.sources.tables import read_raw
 
 
@@ -48,6 +48,16 @@ def test_tokens_are_computed_once(no_aqe):
     assert len(projections) == 1
 
 
+def test_record_lines_are_parsed_once(no_aqe, tmp_path):
+    folder = tmp_path / "category=Tools"
+    folder.mkdir()
+    (folder / "part-0.jsonl").write_text('{"title": "Knob"}\n')
+    categories = no_aqe.createDataFrame([("Tools",)], "category string")
+    df = deliveries.curate_record_files(no_aqe, str(tmp_path), categories, str(tmp_path / "bad"))
+    parsing = [n for n, _, desc in nodes(df) if "from_json" in desc]
+    assert parsing == ["Project"], "a filter parses the lines again"
+
+
 def test_balance_never_shuffles_wide_rows(no_aqe):
     items_df = dataset.materialized_items(no_aqe, data_dir("sf0.01"))
     df = sampling.balance(items_df, CurationConfig(max_per_slot=5))
