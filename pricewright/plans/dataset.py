@@ -178,7 +178,8 @@ def build_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def _labeled_sets(spark: SparkSession, data_dir: str, tokenizer, cfg: CurationConfig):
     """The curated and balanced sets and the split of one run, without texts."""
     items = _priced_items(spark, data_dir, tokenizer, cfg)
-    balanced = sampling.balance(items, cfg)
+    # Read by the caller and twice by the split; each would otherwise draw the sample again from all items.
+    balanced = stored(sampling.balance(items, cfg), "balanced-items")
     split = ordering.train_test_split(balanced, cfg)
     return items, balanced, split
 

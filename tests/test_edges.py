@@ -52,6 +52,18 @@ def test_empty_sets_give_no_rows(spark, tmp_path):
         assert job(spark, folder).count() == 0
 
 
+def test_stage_counts_keep_repeated_rows(spark, tmp_path):
+    once = write_tables(spark, tmp_path / "once", ["20"] * 12 + ["300"] * 4 + ["none", None, "0.5"])
+    twice = tmp_path / "twice"
+    rows = spark.read.parquet(f"{once}/product_meta.parquet")
+    rows.unionByName(rows).write.parquet(str(twice / "product_meta.parquet"))
+    spark.read.parquet(f"{once}/category_sources.parquet").write.parquet(str(twice / "category_sources.parquet"))
+    cfg = CurationConfig(max_per_slot=6, train_size=10, test_size=3)
+    # The cap of slot 20 falls between copies: three ids with both of theirs. Slot 0 is dropped.
+    assert {r.stage: r.n for r in dataset.stage_counts(spark, str(twice), cfg).collect()} == {
+        "raw": 38, "curated": 34, "balanced": 14, "train": 10, "test": 3}
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_a_second_export_leaves_no_old_split(spark, tmp_path, mode):
     folder = write_tables(spark, tmp_path / "in", [f"{20 + i}" for i in range(30)])

@@ -77,6 +77,11 @@ def test_split_never_ranks_in_one_partition(no_aqe):
             assert "prompt" not in cols, "wide rows gathered into one partition"
 
 
+def test_stages_are_counted_without_another_sample(no_aqe):
+    df = dataset.stage_counts(no_aqe, data_dir("sf0.01"), CurationConfig(max_per_slot=5))
+    assert not [d for _, _, d in nodes(df) if "sample_key" in d]
+
+
 def test_gates_reach_the_scan(no_aqe):
     raw = read_raw(no_aqe, data_dir("sf0.001"))
     df = curate.load_category(raw, "Appliances")
